@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
@@ -31,19 +31,26 @@ def parse_names(lines: DataFrame) -> DataFrame:
         F.when(ok, F.regexp_replace(F.regexp_extract(t, NAME_LINE, 2), r"^\s+|\s+$", "")).alias("name"))
 
 
-def names_table(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
+def names_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name per character id; among several parsed lines the smallest line_no wins."""
     parsed = parse_names(read_table(spark, tables_dir, "character_names"))
-    if observation is not None:
-        parsed = parsed.observe(observation, F.count_if(F.col("character_id").isNull()).alias("unparsed"),
-                                F.count(F.lit(1)).alias("lines"))
     return (parsed.where(F.col("character_id").isNotNull())
             .groupBy("character_id").agg(F.min_by("name", "line_no").alias("name")))
 
 
-def character_names_ingest(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Parse the raw name index; pass an ``Observation`` to receive the count of lines skipped."""
-    return names_table(spark, tables_dir, observation)
+def names_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the name index, and how many parse and how many are skipped, in one pass."""
+    parsed = parse_names(read_table(spark, tables_dir, "character_names"))
+    return parsed.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("character_id").isNotNull()).alias("parsed"),
+                      F.count_if(F.col("character_id").isNull()).alias("skipped"))
+
+
+def character_names_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one name per character and the count of skipped lines; returns the names as read back."""
+    out = (out_dir or shared_path(spark, "character_names")).rstrip("/")
+    names_table(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/names")
+    names_audit(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/names")
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,16 +58,13 @@ def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.adjacency_edges(read_table(spark, tables_dir, "appearances"))
 
 
-def appearance_edges_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           observation: Observation | None = None) -> DataFrame:
-    """Write the distinct edges with multiplicities; skipped lines are counted on ``observation``."""
+def appearance_edges_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the distinct edges with multiplicities, and the line audit with the skipped count."""
     out = (out_dir or shared_path(spark, "appearance_edges")).rstrip("/")
     lines = read_table(spark, tables_dir, "appearances")
-    if observation is not None:
-        tokens = F.split(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+", -1)
-        lines = lines.observe(observation, F.count_if(~graph.line_ok(tokens)).alias("skipped"),
-                              F.count(F.lit(1)).alias("lines"))
     graph.edge_weights(graph.adjacency_edges(lines)).write.mode("overwrite").parquet(f"{out}/edges")
+    (appearance_line_audit(spark, tables_dir).withColumn("skipped", F.col("bad_token") + F.col("empty"))
+     .write.mode("overwrite").parquet(f"{out}/audit"))
     return spark.read.parquet(f"{out}/edges")
 
 

@@ -4,7 +4,6 @@ import math
 
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import Observation
 
 from tessera.operators import graph
 from tessera.plans import characters
@@ -12,7 +11,6 @@ from tests import graph_reference as ref
 from tests.conftest import assert_matches_sql
 
 JOBS = [
-    (characters.character_names_ingest, characters.CHARACTER_NAMES_INGEST_SQL, False),
     (characters.appearance_line_audit, characters.APPEARANCE_LINE_AUDIT_SQL, False),
     (characters.graph_size, characters.GRAPH_SIZE_SQL, False),
     (characters.most_popular_character, characters.MOST_POPULAR_CHARACTER_SQL, False),
@@ -31,17 +29,17 @@ def test_job_matches_sql(spark, odd_dir, job, sql, ordered):
 
 
 def test_edges_build_counts_skipped_lines(spark, small_dir, scratch):
-    obs = Observation("edges")
-    got = characters.appearance_edges_build(spark, small_dir, scratch, observation=obs)
+    got = characters.appearance_edges_build(spark, small_dir, scratch)
     assert_matches_sql(got, characters.APPEARANCE_EDGES_BUILD_SQL, small_dir)
-    audit = characters.appearance_line_audit(spark, small_dir).first()
-    assert obs.get["skipped"] == audit["bad_token"] + audit["empty"]
+    audit = spark.read.parquet(f"{scratch}/audit").first()
+    assert audit["skipped"] == audit["bad_token"] + audit["empty"] > 0
 
 
-def test_names_count_unparsed(spark, odd_dir):
-    obs = Observation("names")
-    characters.character_names_ingest(spark, odd_dir, observation=obs).count()
-    assert obs.get["unparsed"] > 0 and obs.get["lines"] > obs.get["unparsed"]
+def test_names_ingest_counts_skipped(spark, odd_dir, scratch):
+    names = characters.character_names_ingest(spark, odd_dir, scratch)
+    assert_matches_sql(names, characters.CHARACTER_NAMES_INGEST_SQL, odd_dir)
+    audit = spark.read.parquet(f"{scratch}/audit").first()
+    assert audit["skipped"] > 0 and audit["lines"] == audit["parsed"] + audit["skipped"]
 
 
 def test_components_match_union_find(spark, small_dir):
