@@ -249,37 +249,42 @@ def strong_components(edges: DataFrame, max_iter: int = 10) -> DataFrame:
 
 # -- PageRank -----------------------------------------------------------------------
 
-def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter: int = 200,
-             check_every: int = 4) -> DataFrame:
+def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter: int = 300,
+             check_every: int = 2) -> DataFrame:
     """Unnormalised PageRank: ``r(v) = reset + (1 - reset) * sum_{u->v} r(u) * w(u,v) / outdeg(u)``.
 
     Parallel edges count with their multiplicity; a vertex without in-edges
-    keeps ``reset``. Iterates from ``reset`` until the largest change in a
-    checked round is below ``tol``. The edge shares are partitioned by source
-    and the per-vertex ranks by vertex id, so the join in each round reuses
-    both partitionings and only the per-destination sums are shuffled.
+    keeps ``reset``. Iterates from ``reset`` until the largest one-round change
+    relative to the rank is below ``tol``.
+
+    Each round is one shuffle: the edge shares (partitioned by source) join the
+    ranks (partitioned by vertex) without moving; the products are unioned with
+    each vertex's current rank row and summed per vertex with a map-side
+    partial aggregate, which also carries the previous rank along, so the
+    change of every round is known without another join.
     """
     w = edge_weights(edges)
     out = w.groupBy("src").agg(F.sum("weight").alias("outdeg"))
     shares = cut_lineage(w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
                          .repartition("src"))
-    verts = cut_lineage(vertices_of(edges).repartition("id"))
-    ranks = cut_lineage(verts.withColumn("rank", F.lit(reset)))
+    verts = vertices_of(edges)
+    ranks = cut_lineage(verts.select("id", F.lit(reset).alias("rank"), F.lit(None).cast("double").alias("prev"))
+                        .repartition("id"))
     done = 0
     while done < max_iter:
-        prev = ranks
         steps = min(check_every, max_iter - done)
         for _ in range(steps):
-            sums = (shares.join(ranks.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("rank")).alias("s")))
-            ranks = verts.join(sums, "id", "left").select(
-                "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
+            contrib = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                       .select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("s"),
+                               F.lit(None).cast("double").alias("prev")))
+            current = ranks.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("prev"))
+            sums = contrib.unionByName(current).groupBy("id").agg(F.sum("s").alias("s"), F.max("prev").alias("prev"))
+            ranks = sums.select("id", (F.lit(reset) + F.lit(1 - reset) * F.col("s")).alias("rank"), "prev")
         done += steps
         ranks = cut_lineage(ranks)
-        delta = prev.withColumnRenamed("rank", "before").join(ranks, "id")
-        last = delta.agg(F.max(F.abs(F.col("before") - F.col("rank")))).first()[0]
-        if last is not None and last < tol:
-            return ranks
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
+        if change is not None and change < tol:
+            return ranks.select("id", "rank")
     raise NotConverged(f"PageRank change still above {tol} after {max_iter} iterations")
 
 

@@ -77,3 +77,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it arrived in fewer partitions than cores.
+
+    For CPU-heavy per-row work (regex splits of long texts) on a file that
+    Parquet cannot split finely. A large table already arrives in many
+    partitions and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
