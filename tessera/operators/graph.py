@@ -319,3 +319,71 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def persist_edges(edges: DataFrame) -> DataFrame:
     """Keep a parsed edge table in memory and on disk while several jobs use it."""
     return edges.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# -- property graphs ---------------------------------------------------------------
+
+def graph_build(vertices: DataFrame, edges: DataFrame, defaults: dict) -> tuple[DataFrame, DataFrame]:
+    """A property graph whose vertex table covers every edge endpoint.
+
+    Endpoints without a vertex row get the ``defaults`` attributes; the edge
+    table is returned unchanged.
+    """
+    ids = vertices.select("id").unionByName(vertices_of(edges)).distinct()
+    full = ids.join(vertices, "id", "left")
+    return full.fillna(defaults), edges
+
+
+def graph_from_interactions(df: DataFrame, src: dict, dst: dict, edge_cols: list[str],
+                            order: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges from interaction rows: each row names two vertices and one edge.
+
+    ``src`` and ``dst`` map vertex attribute names to the row's columns and
+    must include ``id``. A vertex named by several rows takes its attributes
+    from the row with the largest ``order`` value. Parallel edges stay.
+    """
+    def side(mapping):
+        return df.select(*[F.col(c).alias(a) for a, c in mapping.items()], F.col(order).alias("_o"))
+    both = side(src).unionByName(side(dst))
+    attrs = [a for a in src if a != "id"]
+    picked = both.groupBy("id").agg(F.max_by(F.struct(*attrs), "_o").alias("a")) if attrs else both.select("id")
+    vertices = picked.select("id", *[F.col(f"a.{a}").alias(a) for a in attrs]) if attrs else picked.distinct()
+    edges = df.select(F.col(src["id"]).alias("src"), F.col(dst["id"]).alias("dst"), *edge_cols)
+    return vertices, edges
+
+
+def graph_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge with the attributes of both ends, prefixed ``src_`` and ``dst_``."""
+    attrs = [c for c in vertices.columns if c != "id"]
+    s = vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
+    d = vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
+    return edges.join(s, "src", "left").join(d, "dst", "left")
+
+
+def subgraph_edges(vertices: DataFrame, edges: DataFrame, predicate) -> tuple[DataFrame, DataFrame]:
+    """Keep the edges that pass ``predicate``; every vertex stays."""
+    return vertices, edges.where(predicate)
+
+
+def subgraph_vertices(vertices: DataFrame, edges: DataFrame, predicate) -> tuple[DataFrame, DataFrame]:
+    """Keep the vertices that pass ``predicate`` and the edges with both ends kept."""
+    kept = vertices.where(predicate)
+    ids = kept.select("id")
+    e = (edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    return kept, e
+
+
+def neighbour_aggregate(vertices: DataFrame, edges: DataFrame, value: str, agg: str = "max",
+                        towards: str = "dst", name: str | None = None) -> DataFrame:
+    """Aggregate a neighbour attribute per vertex.
+
+    ``towards='dst'``: each vertex aggregates over the sources of its in-edges
+    (its followers); ``towards='src'``: over the targets of its out-edges.
+    Vertices with no such neighbour get no row.
+    """
+    far = "src" if towards == "dst" else "dst"
+    vals = vertices.select(F.col("id").alias(far), F.col(value).alias("_v"))
+    fn = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}[agg]
+    return (edges.select("src", "dst").join(vals, far)
+            .groupBy(F.col(towards).alias("id")).agg(fn("_v").alias(name or f"{agg}_{value}")))

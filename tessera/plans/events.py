@@ -1,37 +1,16 @@
-"""Typed reads out of the JSON properties of events.
-
-Properties are parsed once into a variant; the integer field is read only
-when the JSON value really is an integer. The minified form removes white
-space outside string literals with one regex pass, so keys keep their order
-and numbers keep their spelling (``1.50`` stays ``1.50``).
-"""
+"""Typed reads out of the JSON properties of events."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.json import json_int_field, json_minify
 from tessera.sources.tables import read_table
 
-# A JSON string literal (kept, as group 1) or a run of JSON white space (dropped).
-_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
-
-
-def json_int_field(props: Column, key: str) -> Column:
-    """The top-level ``key`` of a JSON object as a whole number, else null."""
-    v = F.try_parse_json(props)
-    field = F.try_variant_get(v, f"$.{key}", "variant")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    is_int = F.schema_of_variant(field).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return F.when(is_object & is_int, F.try_variant_get(v, f"$.{key}", "bigint"))
-
-
-def json_minify(props: Column) -> Column:
-    """JSON text without insignificant white space; null when it does not parse."""
-    return F.when(F.try_parse_json(props).isNotNull(), F.regexp_replace(props, _STRING_OR_SPACE, "$1"))
-
 
 def event_props_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integer field ``k`` of every event's properties and the minified properties."""
     ev = read_table(spark, tables_dir, "events")
     return ev.select("event_id", json_int_field(F.col("props"), "k").alias("k"),
                      json_minify(F.col("props")).alias("props_min"))

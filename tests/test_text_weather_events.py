@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.plans import corpus, events, weather
-from tessera.plans.events import json_int_field, json_minify
+from tessera.functions.json import json_int_field, json_minify
 from tests.conftest import assert_matches_sql
 
 JOBS = [
