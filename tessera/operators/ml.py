@@ -9,6 +9,10 @@ k centres), never by the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pandas as pd
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
@@ -189,17 +193,23 @@ def _sq_dist(point_cols: Sequence[str], centre: Sequence[float]) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(point_cols, centre)), F.lit(0.0))
 
 
-def nearest_centre(df: DataFrame, point_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Index of the nearest centre (lowest index on a tie) and the squared distance to it.
-
-    The centres are a short literal list; distances are native expressions.
-    """
+def _nearest_index(point_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
+    """Index of the nearest centre (lowest index on a tie) and the squared distance to it."""
     d = [_sq_dist(point_cols, c) for c in centres]
     best = F.least(*d) if len(d) > 1 else d[0]
     idx = None
     for i, di in enumerate(d):
         idx = F.when(di == best, F.lit(i)) if idx is None else idx.when(di == best, F.lit(i))
-    return df.withColumn("_d2", best).withColumn("cluster", idx.cast("int"))
+    return idx.cast("int"), best
+
+
+def nearest_centre(df: DataFrame, point_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``cluster`` (nearest centre) and ``_d2`` (squared distance to it).
+
+    The centres are a short literal list; distances are native expressions.
+    """
+    idx, best = _nearest_index(point_cols, centres)
+    return df.withColumn("_d2", best).withColumn("cluster", idx)
 
 
 def cluster_cost(df: DataFrame, point_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -214,42 +224,99 @@ def cluster_means(assigned: DataFrame, point_cols: Sequence[str]) -> list[list[f
     return [[r[c] for c in point_cols] for r in rows]
 
 
+def _fit_start(data: DataFrame, k: int, max_iter: int, seed: int) -> tuple[float, list[list[float]]]:
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol="features").fit(data)
+    return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
+
+
+def _lloyd_partials(point_cols: Sequence[str], centres, prev):
+    """Per-partition function: nearest-centre counts, coordinate sums and moved points."""
+    cols = list(point_cols)
+    cur = np.asarray(centres, dtype=float)
+    old = None if prev is None else np.asarray(prev, dtype=float)
+    k = len(cur)
+
+    def nearest(x, c):
+        return ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+
+    def partials(batches):
+        sums = np.zeros_like(cur)
+        counts = np.zeros(k, dtype=np.int64)
+        moved = 0
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            a = nearest(x, cur)
+            np.add.at(sums, a, x)
+            counts += np.bincount(a, minlength=k)
+            if old is not None:
+                moved += int((a != nearest(x, old)).sum())
+        out = {"cluster": np.arange(k, dtype=np.int32), "n": counts,
+               "moved": np.r_[moved, np.zeros(k - 1, dtype=np.int64)]}
+        for j, c in enumerate(cols):
+            out[c] = sums[:, j]
+        yield pd.DataFrame(out)
+    return partials
+
+
+def _assign(key: str, point_cols: Sequence[str], centres):
+    """Per-partition function: each point's nearest centre and the distance to it."""
+    cols = list(point_cols)
+    cur = np.asarray(centres, dtype=float)
+
+    def assign(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            d2 = ((x[:, None, :] - cur[None, :, :]) ** 2).sum(axis=2)
+            a = d2.argmin(axis=1)
+            yield pd.DataFrame({key: pdf[key], "cluster": a.astype(np.int32),
+                                "distance": np.sqrt(d2[np.arange(len(a)), a])})
+    return assign
+
+
 def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter: int = 10, starts: int = 10,
-           seed: int = SEED, polish_rounds: int = 100) -> tuple[DataFrame, list[list[float]], float]:
+           seed: int = SEED, polish_rounds: int = 200,
+           parallel_starts: int = 4) -> tuple[DataFrame, list[list[float]], float]:
     """Best of ``starts`` seeded random-start k-means runs (lowest sum of squared distances).
 
-    The winning run is then polished with Lloyd steps until no point changes
+    The starts are independent ``pyspark.ml`` jobs and run concurrently. The
+    winning run is then polished with Lloyd rounds until no point changes
     cluster, so every point is nearest to its own centre and every centre is
-    the mean of its points. Returns ``(assigned, centres, cost)``; ``assigned``
-    carries ``cluster`` and ``distance``.
+    the mean of its points. In each round every partition assigns its points
+    with numpy and emits only ``k`` partial sums, which Spark adds up per
+    cluster; only ``k`` centres ever reach the driver. Returns
+    ``(assigned, centres, cost)``; ``assigned`` has ``key``, ``cluster`` and ``distance``.
     """
     data = assemble(df, point_cols).cache()
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, maxIter=max_iter, seed=seed + s, initMode="random", featuresCol="features").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    data.unpersist()
-    centres = best[1]
-    base = df.select(key, *point_cols)
-    assigned = nearest_centre(base, point_cols, centres).cache()
-    for _ in range(polish_rounds):
-        means = cluster_means(assigned, point_cols)
-        if len(means) < k:
-            break
-        nxt = nearest_centre(base, point_cols, means).cache()
-        moved = (nxt.join(assigned.select(key, F.col("cluster").alias("_old")), key)
-                 .where(F.col("cluster") != F.col("_old")).limit(1).count())
-        assigned.unpersist()
-        assigned, centres = nxt, means
-        if moved == 0:
-            break
-    else:
-        raise NotConverged("k-means polishing did not settle")
-    final = assigned.withColumn("distance", F.sqrt("_d2"))
-    cost = final.agg(F.sum("_d2")).first()[0]
-    return final.drop("_d2"), centres, cost
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
+            runs = list(pool.map(lambda s: _fit_start(data, k, max_iter, seed + s), range(starts)))
+    finally:
+        data.unpersist()
+    best = min(range(len(runs)), key=lambda i: (runs[i][0], i))
+    centres = runs[best][1]
+    base = df.select(key, *[F.col(c).cast("double").alias(c) for c in point_cols]).cache()
+    schema = "cluster int, n long, moved long, " + ", ".join(f"`{c}` double" for c in point_cols)
+    try:
+        prev = None
+        for _ in range(polish_rounds):
+            partial = base.select(*point_cols).mapInPandas(_lloyd_partials(point_cols, centres, prev), schema)
+            rows = (partial.groupBy("cluster")
+                    .agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"),
+                         *[F.sum(c).alias(c) for c in point_cols])
+                    .orderBy("cluster").collect())
+            if any(r["n"] == 0 for r in rows):
+                break
+            if prev is not None and sum(r["moved"] for r in rows) == 0:
+                break
+            prev, centres = centres, [[r[c] / r["n"] for c in point_cols] for r in rows]
+        else:
+            raise NotConverged("k-means polishing did not settle")
+        assigned = base.mapInPandas(_assign(key, point_cols, centres),
+                                    f"`{key}` {dict(df.dtypes)[key]}, cluster int, distance double")
+        cost = assigned.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
+        return assigned, centres, cost
+    finally:
+        base.unpersist()
 
 
 def first_rows_per_group(df: DataFrame, group: str, order: str, n: int, name: str) -> DataFrame:
