@@ -45,14 +45,14 @@ def flyers_cluster_cost(spark: SparkSession, tables_dir: str,
 
     Default centres: the points of the three members with the smallest ids.
     """
-    points = flyers_standardize(spark, tables_dir).cache()
+    points = flyers_standardize(spark, tables_dir)
     if centres is None:
         centres = [[r[c] for c in Z] for r in points.orderBy("member_id").limit(3).collect()]
     return ml.cluster_cost(points, Z, centres)
 
 
 def _kmeans(spark: SparkSession, tables_dir: str, k: int):
-    points = flyers_standardize(spark, tables_dir).cache()
+    points = flyers_standardize(spark, tables_dir)
     return ml.kmeans(points, "member_id", Z, k)
 
 

@@ -49,7 +49,7 @@ def passengers_random_split(spark: SparkSession, tables_dir: str, weights=(0.9,
 
 def _labelled_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = passenger_features(spark, tables_dir).where(F.col("label").isNotNull())
-    split = ml.hash_split(feats, "passenger_id", (0.9, 0.1)).cache()
+    split = ml.hash_split(feats, "passenger_id", (0.9, 0.1))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 

@@ -10,7 +10,6 @@ checked.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,8 +171,8 @@ def movie_catalog_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- factor models -------------------------------------------------------------
 
 def _splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = clean_ratings(spark, tables_dir)
-    return r.withColumn("split", split_of()).persist(StorageLevel.MEMORY_AND_DISK)
+    """Clean ratings with their split. ALS caches its own rating blocks, so this stays lazy."""
+    return clean_ratings(spark, tables_dir).withColumn("split", split_of())
 
 
 def als_train_predict(spark: SparkSession, tables_dir: str, rank: int = 10, iterations: int = 20,

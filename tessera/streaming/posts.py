@@ -20,7 +20,7 @@ it arrives, and no window state has to be held open for it.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -136,14 +136,14 @@ def read_output(spark: SparkSession, out: str, table: str) -> DataFrame:
         return _empty(spark, ddl)
 
 
-def stream_output_dir(spark: SparkSession, tables_dir: str) -> str:
-    """A stable output folder per source folder, so different feeds never share a checkpoint."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return shared_path(spark, "post_stream", digest)
-
-
 def _ingested(spark: SparkSession, tables_dir: str) -> str:
-    out = stream_output_dir(spark, tables_dir)
+    """Run the stream over the feed table into a new run folder and return that folder.
+
+    Each call starts from an empty checkpoint, so its result reflects exactly
+    the feed and this code; a long-running deployment passes its own stable
+    folder to ``run_post_stream`` and resumes from it instead.
+    """
+    out = shared_path(spark, "post_stream", uuid.uuid4().hex)
     run_post_stream(spark, tables_dir, out, "posts.parquet")
     return out
 
