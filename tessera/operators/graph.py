@@ -54,7 +54,12 @@ def line_status(line):
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
-    """Distinct directed edges with their multiplicity as ``weight``."""
+    """Distinct directed edges with their multiplicity as ``weight``.
+
+    An input that already has ``weight`` keeps its multiplicities (they are summed).
+    """
+    if "weight" in edges.columns:
+        return edges.groupBy("src", "dst").agg(F.sum("weight").cast("bigint").alias("weight"))
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.relational import top_k
-from tessera.session import shared_path
+from tessera.session import cut_lineage, shared_path
 from tessera.sources.tables import read_table
 
 NAME_LINE = r'^(\d+)\s+"(.*)"$'
@@ -58,6 +58,16 @@ def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.adjacency_edges(read_table(spark, tables_dir, "appearances"))
 
 
+def edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct edges with multiplicities, parsed once and checkpointed in the shared folder.
+
+    Jobs that read the graph several times (degrees on both sides, vertices
+    and edges, loops) use this, so the adjacency lines are scanned and parsed
+    once per job rather than once per use.
+    """
+    return cut_lineage(graph.edge_weights(edges(spark, tables_dir)))
+
+
 def appearance_edges_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the distinct edges with multiplicities, and the line audit with the skipped count."""
     out = (out_dir or shared_path(spark, "appearance_edges")).rstrip("/")
@@ -77,7 +87,7 @@ def appearance_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = graph.edge_weights(edges(spark, tables_dir))
+    w = edge_table(spark, tables_dir)
     ends = w.select(F.col("src").alias("id")).union(w.select(F.col("dst").alias("id")))
     return (w.agg(F.sum("weight").alias("edges"), F.count(F.lit(1)).alias("distinct_edges"))
             .crossJoin(ends.agg(F.count_distinct("id").alias("vertices")))
@@ -106,14 +116,14 @@ def top_degree_characters(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def neighbour_max_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = graph.edge_weights(edges(spark, tables_dir))
+    w = edge_table(spark, tables_dir)
     out = graph.neighbour_max_degree(w, graph.degrees(w))
     return out.select(F.col("id").alias("character_id"), "max_out_neighbour_degree", "max_in_neighbour_degree")
 
 
 def edges_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = graph.edge_weights(edges(spark, tables_dir))
-    names = names_table(spark, tables_dir)
+    names = cut_lineage(names_table(spark, tables_dir))
     return (w.join(names.select(F.col("character_id").alias("src"), F.col("name").alias("src_name")), "src", "left")
             .join(names.select(F.col("character_id").alias("dst"), F.col("name").alias("dst_name")), "dst", "left")
             .select("src", "dst", "weight", "src_name", "dst_name"))
@@ -134,7 +144,7 @@ def strong_ties_subgraph(spark: SparkSession, tables_dir: str, min_weight: int =
 
 def hop_distances(spark: SparkSession, tables_dir: str, source: int = 1, max_hops: int = 10) -> DataFrame:
     """Fewest directed hops from ``source`` to every character (null beyond ``max_hops``)."""
-    e = edges(spark, tables_dir)
+    e = edge_table(spark, tables_dir)
     verts = graph.vertices_of(e)
     if verts.where(F.col("id") == source).isEmpty():
         return spark.createDataFrame([], "character_id long, hops int")
@@ -146,38 +156,39 @@ def degrees_of_separation(spark: SparkSession, tables_dir: str, source: int = 1,
                           max_hops: int = 10) -> DataFrame:
     """Directed distance from ``source`` to ``target`` and the number of edges reaching the
     target from the level before (parallel edges counted)."""
-    e = edges(spark, tables_dir)
+    e = edge_table(spark, tables_dir)
     reached, level = graph.bfs_levels(e, source, max_hops, target)
     hits = 0
     if level:
         before = reached.where(F.col("hops") == level - 1).select(F.col("id").alias("src"))
-        hits = e.where(F.col("dst") == target).join(before, "src", "left_semi").count()
+        hits = (e.where(F.col("dst") == target).join(before, "src", "left_semi")
+                .agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
     return spark.createDataFrame([(level, hits)], "level int, hit_count bigint")
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = graph.connected_components(edges(spark, tables_dir))
+    labels = graph.connected_components(edge_table(spark, tables_dir))
     return labels.select(F.col("id").alias("character_id"), "component")
 
 
 def component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = graph.connected_components(edges(spark, tables_dir))
+    labels = graph.connected_components(edge_table(spark, tables_dir))
     return (labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
             .orderBy(F.desc("size"), F.asc("component")))
 
 
 def strong_components(spark: SparkSession, tables_dir: str, max_iter: int = 10) -> DataFrame:
-    labels = graph.strong_components(edges(spark, tables_dir), max_iter)
+    labels = graph.strong_components(edge_table(spark, tables_dir), max_iter)
     return labels.select(F.col("id").alias("character_id"), "component")
 
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.triangle_counts(edges(spark, tables_dir)).select(F.col("id").alias("character_id"), "triangles")
+    return graph.triangle_counts(edge_table(spark, tables_dir)).select(F.col("id").alias("character_id"), "triangles")
 
 
 def character_pagerank_top(spark: SparkSession, tables_dir: str, k: int = 10, tol: float = 1e-4) -> DataFrame:
     """PageRank of every character, and the top ``k`` with names."""
-    ranks = graph.pagerank(edges(spark, tables_dir), tol=tol).withColumnRenamed("id", "character_id")
+    ranks = graph.pagerank(edge_table(spark, tables_dir), tol=tol).withColumnRenamed("id", "character_id")
     top = top_k(ranks, [F.desc("rank"), F.asc("character_id")], k, rank_col="position")
     return (top.join(names_table(spark, tables_dir), "character_id", "left")
             .select("position", "character_id", "name", "rank").orderBy("position"))
