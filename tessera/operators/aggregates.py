@@ -113,10 +113,9 @@ def stat_correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     rx = average_rank(pairs, x, "_rx")
     ry = average_rank(pairs, y, "_ry")
     ranked = pairs.join(rx, x).join(ry, y)
-    base = pairs.agg(pearson(x, y).alias("pearson"), F.covar_samp(x, y).alias("covariance"),
-                     F.count(F.lit(1)).alias("n"))
-    spear = ranked.agg(pearson("_rx", "_ry").alias("spearman"))
-    return (base.crossJoin(spear)
+    both = ranked.agg(pearson(x, y).alias("pearson"), pearson("_rx", "_ry").alias("spearman"),
+                      F.covar_samp(x, y).alias("covariance"), F.count(F.lit(1)).alias("n"))
+    return (both
             .select(F.when(F.col("n") >= 2, F.col("pearson")).alias("pearson"),
                     F.when(F.col("n") >= 2, F.col("spearman")).alias("spearman"),
                     F.when(F.col("n") >= 2, F.col("covariance")).alias("covariance"), "n"))

@@ -64,6 +64,12 @@ def hash_split(df: DataFrame, key: str, weights: Sequence[float], seed: int = SE
     return df.withColumn("split", expr.otherwise(names[len(weights) - 1]))
 
 
+def split_threshold(df: DataFrame, col: str, cut: float) -> DataFrame:
+    """``train`` where ``col <= cut``, ``test`` above it (null goes to neither and is dropped)."""
+    return (df.where(F.col(col).isNotNull())
+            .withColumn("split", F.when(F.col(col) <= cut, "train").otherwise("test")))
+
+
 def standardize(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
     """``(x - mean) / sample standard deviation`` per column, 0 where the deviation is 0."""
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"s_{c}") for c in cols]).first()
@@ -88,11 +94,10 @@ def linear_regression(train: DataFrame, features: Sequence[str], label: str, reg
 def regression_summary(model, features: Sequence[str], scored: DataFrame, label: str) -> DataFrame:
     """One row per weight (and the intercept), each repeating R-squared and RMSE over ``scored``."""
     spark = scored.sparkSession
-    m = regression_metrics(scored, label)
-    rows = [(f, float(w)) for f, w in zip(features, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
-    weights = spark.createDataFrame(rows, "feature string, weight double")
-    return weights.crossJoin(m.select("r2", "rmse"))
+    m = regression_metrics(scored, label).first()
+    rows = [(f, float(w), m["r2"], m["rmse"]) for f, w in zip(features, model.coefficients.toArray())]
+    rows.append(("intercept", float(model.intercept), m["r2"], m["rmse"]))
+    return spark.createDataFrame(rows, "feature string, weight double, r2 double, rmse double")
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

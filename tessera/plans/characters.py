@@ -87,11 +87,13 @@ def appearance_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = edge_table(spark, tables_dir)
-    ends = w.select(F.col("src").alias("id")).union(w.select(F.col("dst").alias("id")))
-    return (w.agg(F.sum("weight").alias("edges"), F.count(F.lit(1)).alias("distinct_edges"))
-            .crossJoin(ends.agg(F.count_distinct("id").alias("vertices")))
-            .select("vertices", "edges", "distinct_edges"))
+    """Vertices, edges and distinct edges in one aggregate over both ends of every distinct edge."""
+    w = graph.edge_weights(edges(spark, tables_dir))
+    ends = w.select(F.posexplode(F.array("src", "dst")).alias("side", "id"), "weight")
+    first = F.col("side") == 0
+    return ends.agg(F.count_distinct("id").alias("vertices"),
+                    F.sum(F.when(first, F.col("weight"))).cast("bigint").alias("edges"),
+                    F.count_if(first).alias("distinct_edges"))
 
 
 def most_popular_character(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -296,3 +296,28 @@ def test_views(spark):
     assert relational.sql_temp_view(df, "staff", "SELECT id FROM staff WHERE state = 'WA'").count() == 1
     g = relational.sql_global_view(df, "staff_g", "SELECT count(*) FROM global_temp.staff_g")
     assert g.first()[0] == 2
+
+
+def test_threshold_split(spark):
+    df = spark.createDataFrame([(1.0,), (5.0,), (None,)], "x double")
+    got = sorted((r["x"], r["split"]) for r in ml.split_threshold(df, "x", 1.0).collect())
+    assert got == [(1.0, "train"), (5.0, "test")]
+
+
+def test_libsvm_round_trip(spark, scratch):
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame([(1.0, Vectors.sparse(4, [0, 3], [1.5, 2.0])), (0.0, Vectors.sparse(4, [1], [3.0]))],
+                               ["label", "features"])
+    df.write.format("libsvm").save(f"{scratch}/svm")
+    back = files.scan_libsvm(spark, f"{scratch}/svm", num_features=4).orderBy("label").collect()
+    assert [r["label"] for r in back] == [0.0, 1.0] and back[1]["features"][3] == 2.0
+
+
+def test_graph_from_interactions_keeps_parallel_edges(spark):
+    # Made-up interaction rows for the test: two rows name vertex 1 with different attributes.
+    rows = [(1, "ann", 2, "bob", "x", 1), (1, "ann2", 3, "cy", "y", 2), (1, "ann", 2, "bob", "z", 0)]
+    df = spark.createDataFrame(rows, "s long, sn string, d long, dn string, kind string, t long")
+    v, e = graph.graph_from_interactions(df, {"id": "s", "name": "sn"}, {"id": "d", "name": "dn"}, ["kind"], "t")
+    names = {r["id"]: r["name"] for r in v.collect()}
+    assert names == {1: "ann2", 2: "bob", 3: "cy"}
+    assert e.count() == 3 and e.where("src = 1 AND dst = 2").count() == 2
