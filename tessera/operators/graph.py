@@ -99,9 +99,26 @@ def neighbour_max_degree(edges: DataFrame, deg: DataFrame) -> DataFrame:
 
 # -- breadth-first search -------------------------------------------------------
 
-def _partitioned_edges(edges: DataFrame, key: str) -> DataFrame:
-    """Distinct edges hash-partitioned on ``key`` and materialised for a loop."""
-    return cut_lineage(edges.select("src", "dst").distinct().repartition(key))
+def split_hot_sources(edges: DataFrame, key: str = "src", other: str = "dst",
+                      per_partition_share: float = 0.25) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split an edge table so that no join key can overload one task.
+
+    A key is hot when it holds more than ``per_partition_share`` of an even
+    partition's rows, i.e. more than ``rows / (partitions / share)``; there are
+    therefore at most ``partitions / share`` hot keys, a bound that does not
+    grow with the data. Returns ``(cold, hot, hot_keys)``: cold edges
+    hash-partitioned by ``key`` for co-partitioned joins, hot edges spread by
+    ``other``, and the hot keys (small enough to broadcast).
+    """
+    parts = edges.sparkSession.sparkContext.defaultParallelism
+    parts = max(parts, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(1, int(total * per_partition_share / parts))
+    hot_keys = cut_lineage(counts.where(F.col("_n") > limit).select(key))
+    cold = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_anti").repartition(key))
+    hot = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_semi").repartition(other))
+    return cold, hot, hot_keys
 
 
 def bfs_levels(edges: DataFrame, source, max_hops: int, target=None) -> tuple[DataFrame, int | None]:
@@ -109,18 +126,24 @@ def bfs_levels(edges: DataFrame, source, max_hops: int, target=None) -> tuple[Da
 
     Returns ``(reached(id, hops), level_of_target)``. With a ``target`` the
     search stops at the first level that reaches it. Each round joins the
-    frontier to the source-partitioned edges and drops vertices already reached.
+    frontier to the source-partitioned edges and drops vertices already
+    reached; the edges of hub sources are kept apart and met with a broadcast
+    of the (boundedly many) hub vertices in the frontier, so a hub never
+    loads one task.
     """
     spark = edges.sparkSession
-    e = _partitioned_edges(edges, "src")
+    cold, hot, hot_keys = split_hot_sources(edges.select("src", "dst").distinct())
     reached = cut_lineage(spark.createDataFrame([(int(source), 0)], "id long, hops int"))
     frontier = reached.select("id")
     found = 0 if target is not None and int(target) == int(source) else None
     level = 0
     while found is None and level < max_hops:
         level += 1
-        nxt = (frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id")).distinct()
-               .join(reached, "id", "left_anti"))
+        hot_frontier = F.broadcast(frontier.join(F.broadcast(hot_keys.withColumnRenamed("src", "id")), "id")
+                                   .withColumnRenamed("id", "src"))
+        step = (frontier.join(cold, frontier["id"] == cold["src"]).select("dst")
+                .unionByName(hot.join(hot_frontier, "src").select("dst")))
+        nxt = step.select(F.col("dst").alias("id")).distinct().join(reached, "id", "left_anti")
         nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
@@ -266,12 +289,14 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
     ranks (partitioned by vertex) without moving; the products are unioned with
     each vertex's current rank row and summed per vertex with a map-side
     partial aggregate, which also carries the previous rank along, so the
-    change of every round is known without another join.
+    change of every round is known without another join. Shares of hub
+    sources are spread by destination and meet a broadcast of the hub ranks
+    (at most a few per partition), so a hub never loads one task.
     """
     w = edge_weights(edges)
     out = w.groupBy("src").agg(F.sum("weight").alias("outdeg"))
-    shares = cut_lineage(w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
-                         .repartition("src"))
+    all_shares = w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
+    shares, hot_shares, hot_keys = split_hot_sources(all_shares)
     verts = vertices_of(edges)
     ranks = cut_lineage(verts.select("id", F.lit(reset).alias("rank"), F.lit(None).cast("double").alias("prev"))
                         .repartition("id"))
@@ -279,9 +304,12 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
     while done < max_iter:
         steps = min(check_every, max_iter - done)
         for _ in range(steps):
-            contrib = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                       .select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("s"),
-                               F.lit(None).cast("double").alias("prev")))
+            src_ranks = ranks.select(F.col("id").alias("src"), "rank")
+            hot_ranks = F.broadcast(src_ranks.join(F.broadcast(hot_keys), "src"))
+            pairs = (shares.join(src_ranks, "src").select("dst", "share", "rank")
+                     .unionByName(hot_shares.join(hot_ranks, "src").select("dst", "share", "rank")))
+            contrib = pairs.select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("s"),
+                                   F.lit(None).cast("double").alias("prev"))
             current = ranks.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("prev"))
             sums = contrib.unionByName(current).groupBy("id").agg(F.sum("s").alias("s"), F.max("prev").alias("prev"))
             ranks = sums.select("id", (F.lit(reset) + F.lit(1 - reset) * F.col("s")).alias("rank"), "prev")

@@ -6,10 +6,11 @@ order is the one with the greatest ``updated_at``; rows that tie on
 
 Plan shape. Picking the current version is a ``groupBy(order_id)`` with a
 partial aggregate before the shuffle, so the exchange carries at most one row
-per order per input partition. Order lines are hash-partitioned on
-``order_id`` once; the de-duplication, the per-order sums and the join to the
-orders all reuse that partitioning, so the (large) line table crosses the
-network exactly once.
+per order per input partition. Order lines are de-duplicated with a map-side
+combine before their shuffle (copies of one line collapse where they are
+read, however many there are) and then summed per order with another partial
+aggregate, so the second shuffle carries per-order partial sums, not lines.
+No single order, however hot, is gathered into one task as raw lines.
 """
 
 from __future__ import annotations
@@ -69,12 +70,12 @@ def clean_orders(shop_orders: DataFrame, columns: Iterable[str], pivot: int = 69
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
-    """Order lines with exact repeats counted once, hash-partitioned by ``order_id``.
+    """Order lines with exact repeats counted once.
 
-    The distinct runs on the ``order_id`` partitioning, which also satisfies the
-    later per-order aggregate and the join to the orders.
+    The de-duplication keys on every column, so repeats are combined before
+    the shuffle and distinct lines of one order spread over many tasks.
     """
-    return order_details.repartition("order_id").distinct()
+    return order_details.distinct()
 
 
 def net_amount(unit_price: str = "unit_price", qty: str = "qty", discount: str = "discount"):

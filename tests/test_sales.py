@@ -57,9 +57,10 @@ def test_report_job_writes_all_tables(spark, small_dir, scratch):
         assert_matches_sql(spark.read.parquet(f"{out}/{name}"), sql, small_dir)
 
 
-def test_line_partitioning_is_reused(spark, small_dir):
-    """Order lines are shuffled once: de-duplication, sums and join share one exchange."""
+def test_lines_are_combined_before_shuffles(spark, small_dir):
+    """Lines are read once; repeats and per-order sums are combined map-side; no Cartesian product."""
     plan = sales.order_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("order_details") == 1
+    assert "partial_sum" in plan
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
