@@ -69,8 +69,8 @@ def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids referenced by lines but missing from the orders, with distinct line counts."""
     shop_orders, order_details = read_shop(spark, tables_dir)
     known = shop_orders.select("order_id").distinct()
-    return (distinct_lines(order_details).join(known, "order_id", "left_anti")
-            .groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count")))
+    counts = distinct_lines(order_details).groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
+    return counts.join(known, "order_id", "left_anti")
 
 
 def order_line_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
