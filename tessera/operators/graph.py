@@ -116,8 +116,10 @@ def split_hot_sources(edges: DataFrame, key: str = "src", other: str = "dst",
     total = counts.agg(F.sum("_n")).first()[0] or 0
     limit = max(1, int(total * per_partition_share / parts))
     hot_keys = cut_lineage(counts.where(F.col("_n") > limit).select(key))
-    cold = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_anti").repartition(key))
-    hot = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_semi").repartition(other))
+    # An explicit partition count keeps adaptive execution from merging these
+    # partitions, so later joins on ``key`` find the edges already in place.
+    cold = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_anti").repartition(parts, key))
+    hot = cut_lineage(edges.join(F.broadcast(hot_keys), key, "left_semi").repartition(parts, other))
     return cold, hot, hot_keys
 
 
@@ -137,12 +139,14 @@ def bfs_levels(edges: DataFrame, source, max_hops: int, target=None) -> tuple[Da
     frontier = reached.select("id")
     found = 0 if target is not None and int(target) == int(source) else None
     level = 0
+    has_hot = not hot_keys.isEmpty()
     while found is None and level < max_hops:
         level += 1
-        hot_frontier = F.broadcast(frontier.join(F.broadcast(hot_keys.withColumnRenamed("src", "id")), "id")
-                                   .withColumnRenamed("id", "src"))
-        step = (frontier.join(cold, frontier["id"] == cold["src"]).select("dst")
-                .unionByName(hot.join(hot_frontier, "src").select("dst")))
+        step = frontier.hint("shuffle_hash").join(cold, frontier["id"] == cold["src"]).select("dst")
+        if has_hot:
+            hot_frontier = F.broadcast(frontier.join(F.broadcast(hot_keys.withColumnRenamed("src", "id")), "id")
+                                       .withColumnRenamed("id", "src"))
+            step = step.unionByName(hot.join(hot_frontier, "src").select("dst"))
         nxt = step.select(F.col("dst").alias("id")).distinct().join(reached, "id", "left_anti")
         nxt = cut_lineage(nxt)
         if nxt.isEmpty():
@@ -289,25 +293,27 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
     ranks (partitioned by vertex) without moving; the products are unioned with
     each vertex's current rank row and summed per vertex with a map-side
     partial aggregate, which also carries the previous rank along, so the
-    change of every round is known without another join. Shares of hub
-    sources are spread by destination and meet a broadcast of the hub ranks
-    (at most a few per partition), so a hub never loads one task.
+    change of every round is known without another join. The ranks are the
+    hash-join build side and move to the edges, never the reverse. Shares of
+    hub sources are spread by destination and meet a broadcast of the hub
+    ranks (at most a few per partition), so a hub never loads one task.
     """
     w = edge_weights(edges)
     out = w.groupBy("src").agg(F.sum("weight").alias("outdeg"))
     all_shares = w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
     shares, hot_shares, hot_keys = split_hot_sources(all_shares)
     verts = vertices_of(edges)
-    ranks = cut_lineage(verts.select("id", F.lit(reset).alias("rank"), F.lit(None).cast("double").alias("prev"))
-                        .repartition("id"))
+    ranks = cut_lineage(verts.select("id", F.lit(reset).alias("rank"), F.lit(None).cast("double").alias("prev")))
+    has_hot = not hot_keys.isEmpty()
     done = 0
     while done < max_iter:
         steps = min(check_every, max_iter - done)
         for _ in range(steps):
             src_ranks = ranks.select(F.col("id").alias("src"), "rank")
-            hot_ranks = F.broadcast(src_ranks.join(F.broadcast(hot_keys), "src"))
-            pairs = (shares.join(src_ranks, "src").select("dst", "share", "rank")
-                     .unionByName(hot_shares.join(hot_ranks, "src").select("dst", "share", "rank")))
+            pairs = shares.join(src_ranks.hint("shuffle_hash"), "src").select("dst", "share", "rank")
+            if has_hot:
+                hot_ranks = F.broadcast(src_ranks.join(F.broadcast(hot_keys), "src"))
+                pairs = pairs.unionByName(hot_shares.join(hot_ranks, "src").select("dst", "share", "rank"))
             contrib = pairs.select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("s"),
                                    F.lit(None).cast("double").alias("prev"))
             current = ranks.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("prev"))
