@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import shared_path
 from tessera.sources.tables import table_path
 
 #: Space and the control characters tab to carriage return.
@@ -30,3 +33,14 @@ def row_key(*columns: Column) -> Column:
     """A 128-bit content key of a row, for tables whose ids may be null or repeated."""
     parts = [F.coalesce(c.cast("string"), F.lit("\x00null")) for c in columns]
     return F.md5(F.concat_ws("\x00", *parts))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    Cuts the lineage as ``checkpoint`` does, in a smaller format; later joins
+    see a plain scan, whose skewed partitions adaptive execution can split.
+    """
+    path = shared_path(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
