@@ -11,7 +11,7 @@ from tessera.session import shared_path
 from tessera.sources.tables import table_path
 
 #: Space and the control characters tab to carriage return.
-WHITE = "\\x20\\x09-\\x0D"
+WHITE = "\\x20\\x09\\x0A\\x0B\\x0C\\x0D"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -22,8 +22,9 @@ from tessera.session import bounded_broadcast
 WINDOW = 10
 MAX_BROADCAST_WINDOWS = 1_000_000
 
-#: Everything in ASCII that is neither a digit nor a lower-case letter.
-SEPARATORS = "\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F"
+#: Everything in ASCII that is neither a digit nor a letter. Listed one by one, since a
+#: regular expression finds single characters in a table but tries ranges in turn.
+SEPARATORS = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -106,8 +107,8 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = hits.select("key", covered_words(F.col("hits")).cast("long").alias("hit"),
                        F.size("items").cast("long").alias("items"),
                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("digest"))
-    rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"),
-                       F.size(normal_words(F.col("text"))).cast("long").alias("n_words"))
+    words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(f"[^{SEPARATORS}]+"))
+    rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), words.cast("long").alias("n_words"))
     n_hit = F.coalesce("hit", F.lit(0).cast("long"))
     return (rows.join(hits, "key", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.lit(0).cast("long")).alias("n_items"),

@@ -13,6 +13,7 @@ repeated rows are packed once each; extra columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ SEPARATOR = 0
 #: A rest of this many tokens or fewer is not cut again.
 SHORT = 32
 #: Words whose ids a task remembers at once.
-CACHE = 250_000
+CACHE = 800_000
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -70,6 +71,12 @@ class WordCachingEncoder:
                 yield b"".join((self._encode([first])[0], *parts)) if first else b"".join(parts)
 
 
+@functools.cache
+def encoder_of(path: str) -> WordCachingEncoder:
+    """One encoder for all tasks that a Python worker runs, so known words stay known."""
+    return WordCachingEncoder(path)
+
+
 def cut_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
     """Piece lengths for a document of ``n`` tokens: whole sequences, then the longest C/k that fits each time."""
     out = [capacity] * (n // capacity)
@@ -116,7 +123,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     """Pack every document; one row per piece, with its token ids and its place in a sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = WordCachingEncoder(tokenizer_path), HarmonicBins(capacity)
+        encoder, bins = encoder_of(tokenizer_path), HarmonicBins(capacity)
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         held = 0

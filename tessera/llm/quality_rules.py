@@ -35,6 +35,7 @@ class Rule(NamedTuple):
     denominator: str | None
     at_least: float | None = None
     at_most: float | None = None
+    from_words: int = 0  # shorter texts pass
 
 
 #: What a text must satisfy before the finer rules are asked.
@@ -47,8 +48,8 @@ RULES = [
     *BASE_RULES,
     Rule("mean_word_length", "word_chars", "n_words", at_least=2, at_most=20),
     Rule("symbol_share", "n_symbols", "n_words", at_most=0.1),
-    Rule("duplicate_line_share", "n_dup_lines", "n_lines", at_most=0.3),
-    Rule("stop_word_share", "n_stop_words", "n_words", at_least=0.02),
+    Rule("duplicate_line_share", "n_dup_lines", "n_lines", at_most=0.5),
+    Rule("stop_word_share", "n_stop_words", "n_words", at_least=0.02, from_words=100),
 ]
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words"]
@@ -108,7 +109,7 @@ def broken(rule: Rule, stats: Column) -> Column:
         out = out | (top * 100 < base * (rule.at_least * 100))
     if rule.at_most is not None:
         out = out | (top * 100 > base * (rule.at_most * 100))
-    return out
+    return out & (stats["n_words"] >= rule.from_words) if rule.from_words else out
 
 
 def broken_rules(stats: Column, rules: list[Rule] = RULES) -> Column:

@@ -243,7 +243,7 @@ def without_repeated(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows with their repeated strings cut out; a character cut in half goes too."""
     out = remove_repeated(docs, text_col)
     text = F.when(F.col("n_removed") == 0, F.col(f"row.{text_col}")).otherwise(
-        F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "�", ""))
+        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
     return out.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
