@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def agg_integer_avg(df: DataFrame, key: str, col: str, name: str = "avg_int") -> DataFrame:
     """Truncated mean per key: ``sum div count``, as integer arithmetic gives it."""
@@ -96,7 +98,7 @@ def average_rank(df: DataFrame, col: str, name: str) -> DataFrame:
     to one task.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(col).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(counts.repartitionByRange(col).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_c").over(w))
     sizes = ranged.groupBy("_pid").agg(F.sum("_c").alias("_n"))

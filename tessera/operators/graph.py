@@ -369,8 +369,9 @@ def graph_build(vertices: DataFrame, edges: DataFrame, defaults: dict) -> tuple[
     table is returned unchanged.
     """
     ids = vertices.select("id").unionByName(vertices_of(edges)).distinct()
-    full = ids.join(vertices, "id", "left")
-    return full.fillna(defaults), edges
+    full = ids.join(vertices.withColumn("_known", F.lit(True)), "id", "left")
+    filled = {c: F.when(F.col("_known").isNull(), F.lit(v)).otherwise(F.col(c)) for c, v in defaults.items()}
+    return full.withColumns(filled).drop("_known"), edges
 
 
 def graph_from_interactions(df: DataFrame, src: dict, dst: dict, edge_cols: list[str],

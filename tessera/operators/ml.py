@@ -285,7 +285,7 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
 
     The starts are independent ``pyspark.ml`` jobs and run concurrently. The
     winning run is then polished with Lloyd rounds until no point changes
-    cluster, so every point is nearest to its own centre and every centre is
+    cluster (``polish_rounds`` at most), so every point is nearest to its own centre and every centre is
     the mean of its points. In each round every partition assigns its points
     with numpy and emits only ``k`` partial sums, which Spark adds up per
     cluster; only ``k`` centres ever reach the driver. Returns
@@ -309,13 +309,10 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
                     .agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"),
                          *[F.sum(c).alias(c) for c in point_cols])
                     .orderBy("cluster").collect())
-            if any(r["n"] == 0 for r in rows):
-                break
             if prev is not None and sum(r["moved"] for r in rows) == 0:
                 break
-            prev, centres = centres, [[r[c] / r["n"] for c in point_cols] for r in rows]
-        else:
-            raise NotConverged("k-means polishing did not settle")
+            # a cluster without points keeps its centre, so points may come back to it
+            prev, centres = centres, [[r[c] / r["n"] for c in point_cols] if r["n"] else centres[r["cluster"]] for r in rows]
         assigned = base.mapInPandas(_assign(key, point_cols, centres),
                                     f"`{key}` {dict(df.dtypes)[key]}, cluster int, distance double")
         cost = assigned.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]

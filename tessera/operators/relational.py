@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import bounded_broadcast
+from tessera.session import cut_lineage, bounded_broadcast
 
 
 # -- projections and filters -------------------------------------------------
@@ -31,13 +31,13 @@ def project_derived(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast text columns; unreadable text becomes null instead of failing.
 
-    Integer targets go through double first, so ``34.5`` becomes 34 rather than
-    null (truncation toward zero).
+    Text that is no integer, such as ``34.5``, is truncated toward zero for
+    integer targets; whole numbers keep all 64 bits.
     """
     out = {}
     for name, target in types.items():
         if target in ("int", "integer", "bigint", "long", "smallint"):
-            out[name] = F.col(name).try_cast("double").try_cast(target)
+            out[name] = F.coalesce(F.col(name).try_cast(target), F.col(name).try_cast("double").try_cast(target))
         else:
             out[name] = F.col(name).try_cast(target)
     return df.withColumns(out)
@@ -156,9 +156,10 @@ def with_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index")
 
     Rows are range-partitioned on ``order``; each partition numbers its rows
     locally and adds the row count of the partitions before it (one small
-    aggregate over partition sizes).
+    aggregate over partition sizes). The partitioned rows are stored once, since
+    planning the range partitioning twice could number partitions differently.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_offset", F.coalesce(

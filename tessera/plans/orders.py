@@ -219,7 +219,7 @@ def order_total_through_origin(spark: SparkSession, tables_dir: str) -> DataFram
                          F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("n"))
     slope = F.try_divide(F.col("sxy"), F.when(F.col("sxx") != 0, F.col("sxx")))
     sse = F.col("syy") - 2 * F.col("slope") * F.col("sxy") + F.col("slope") * F.col("slope") * F.col("sxx")
-    mse = F.try_divide(F.greatest(sse, F.lit(0.0)), F.col("n").cast("double"))
+    mse = F.try_divide(F.when(sse.isNotNull(), F.greatest(sse, F.lit(0.0))), F.col("n").cast("double"))
     return (sums.withColumn("slope", slope)
             .select("slope", mse.alias("mse"), F.sqrt(mse).alias("rmse"), "n"))
 

@@ -28,12 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k_per_group
 from tessera.session import shared_path
-from tessera.sources.tables import SCHEMAS
-
-# Arrival-time watermark for de-duplication. Copies carry the same arrival
-# time as the original, so any positive delay is exact; the delay only sets
-# how long state is kept across batches that share an arrival second.
-DEDUP_DELAY = "10 minutes"
+from tessera.sources.tables import SCHEMAS, table_path
 
 
 def post_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -46,8 +41,12 @@ def post_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Drop redelivered posts: one row per post id, bounded by the arrival-time watermark."""
-    return posts.withWatermark("ingested_at", DEDUP_DELAY).dropDuplicates(["post_id", "ingested_at"])
+    """Drop redelivered posts: one row per post id.
+
+    Files may arrive in any order, so no watermark bounds the state: it keeps the
+    ids of all posts, and a post is never taken for a late one and lost.
+    """
+    return posts.dropDuplicates(["post_id"])
 
 
 def hashtags(posts: DataFrame) -> DataFrame:
@@ -144,7 +143,8 @@ def _ingested(spark: SparkSession, tables_dir: str) -> str:
     folder to ``run_post_stream`` and resumes from it instead.
     """
     out = shared_path(spark, "post_stream", uuid.uuid4().hex)
-    run_post_stream(spark, tables_dir, out, "posts.parquet")
+    # as a pattern, the path may name one file as well as a folder of files
+    run_post_stream(spark, table_path(tables_dir, "posts").removesuffix("t") + "[t]", out)
     return out
 
 
