@@ -29,6 +29,7 @@ SLACK = 0.05
 #: Letters of typical text that every document is taken to have besides its own.
 PRIOR_LETTERS = 200
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_LANGUAGES = 10_000
 
 
 def score(texts: DataFrame, log_p: np.ndarray) -> DataFrame:
@@ -60,7 +61,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     mean = F.col("log_likelihood") / F.nullif(F.col("n_letters"), F.lit(0))
     trusted = scored.join(ids, "doc_id", "left_semi").withColumn("mean", mean).filter("mean is not null")
     marks = F.percentile_approx("mean", F.array(F.lit(QUANTILE), F.lit(0.5)), F.lit(10_000)).alias("marks")
-    by_lang = trusted.filter("lang is not null").groupBy("lang").agg(marks)
+    by_lang = bounded_broadcast(stored(trusted.filter("lang is not null").groupBy("lang").agg(marks)), MAX_BROADCAST_LANGUAGES)
     overall = trusted.agg(marks).first()["marks"] or [float("-inf"), 0.0]
     low, middle = (F.coalesce(F.get("marks", F.lit(i)), F.lit(float(overall[i]))) for i in (0, 1))
     drawn = (F.col("log_likelihood") + PRIOR_LETTERS * middle) / (F.col("n_letters") + PRIOR_LETTERS)
