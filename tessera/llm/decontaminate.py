@@ -24,7 +24,8 @@ MAX_BROADCAST_WINDOWS = 1_000_000
 
 #: Everything in ASCII that is neither a digit nor a letter. Listed one by one, since a
 #: regular expression finds single characters in a table but tries ranges in turn.
-SEPARATORS = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
+SEPARATOR_CHARACTERS = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
+SEPARATORS = "".join(f"\\x{ord(c):02X}" for c in SEPARATOR_CHARACTERS)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,11 +37,9 @@ def normal_words(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     low = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    words = F.split(low, f"[{SEPARATORS}]+")
-    first = F.when(F.get(words, F.lit(0)) == "", F.lit(2)).otherwise(F.lit(1))
-    last = F.when(F.element_at(words, -1) == "", F.lit(1)).otherwise(F.lit(0))
-    return F.when(low.rlike(f"[^{SEPARATORS}]"), F.slice(words, first, F.size(words) - last - first + 1)) \
-        .otherwise(F.array().cast("array<string>"))
+    # trimmed first, so that the split has no empty ends to cut off and runs once per text
+    low = F.btrim(low, F.lit(SEPARATOR_CHARACTERS))
+    return F.when(low == "", F.array().cast("array<string>")).otherwise(F.split(low, f"[{SEPARATORS}]+"))
 
 
 def _hash(words: Column, at: Column, length: int) -> Column:
