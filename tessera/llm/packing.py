@@ -16,7 +16,9 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain, filterfalse, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,10 @@ SEPARATOR = 0
 SHORT = 32
 #: Words whose ids a task remembers at once.
 CACHE = 800_000
+#: New words encoded in one call.
+TOGETHER = 500
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -47,28 +53,44 @@ class WordCachingEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words together, each behind a space, and cut the ids where a token begins with that space."""
+        ids = self._encode(" " + " ".join(words))
+        start = np.flatnonzero(self.opens_word[ids])
+        if len(start) == len(words):
+            raw, cut = ids.tobytes(), [*(4 * start).tolist(), 4 * len(ids)]
+            self.known.update((w, raw[i:j]) for w, i, j in zip(words, cut, cut[1:]))
+        else:
+            self.known.update((w, self._encode(" " + w).tobytes()) for w in words)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > CACHE:
             self.known.clear()
         known = self.known
         split = [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words[1:] if w not in known})
-        # a word that is empty or ends in white space would merge with the space behind it
-        for w, ids in zip(new, self._encode([" " + w for w in new])):
-            known[w] = ids if w and not w[-1].isspace() else b""
+        new = []
+        for w in filterfalse(known.__contains__, set(chain.from_iterable(split))):
+            # a word that is empty or ends in white space would merge with the space behind it
+            if w and not w[-1].isspace():
+                new.append(w)
+            else:
+                known[w] = b""
+        for at in range(0, len(new), TOGETHER):
+            self._learn(new[at:at + TOGETHER])
         for text, words in zip(texts, split):
             first = words[0]
-            parts = [known[w] for w in words[1:]]
+            parts = list(map(known.__getitem__, islice(words, 1, None)))
             if b"" in parts or first[-1:].isspace():
-                yield self._encode([text])[0]
+                yield self._encode(text).tobytes()
             else:
-                yield b"".join((self._encode([first])[0], *parts)) if first else b"".join(parts)
+                yield b"".join((self._encode(first).tobytes(), *parts)) if first else b"".join(parts)
 
 
 @functools.cache
