@@ -2,6 +2,7 @@
 
 import functools
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -70,3 +71,13 @@ def test_cuts_fill_their_class():
         cuts = packing.cut_lengths(n)
         assert sum(cuts) == n and max(cuts) <= packing.CAPACITY
         assert all(packing.CAPACITY // (packing.CAPACITY // c) == c for c in cuts if c > packing.SHORT)
+
+
+def test_words_encoded_together_equal_whole_texts():
+    # made up for the test: random mixes of white space, letters and control strings
+    pick = random.Random(3)
+    parts = [" ", " ", " ", "a", "B", "é", "\n", "\t", "1", ".", "'s", packing.SPACE, "<|endoftext|>", "\r", "漢", "　", "🙂", "\x00"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(5000)]
+    encoder = packing.WordCachingEncoder(TOKENIZER)
+    found = [ids for i in range(0, len(texts), 256) for ids in encoder.encode(texts[i:i + 256])]
+    assert found == [np.array(ids_of(t)[:-1], "<u4").tobytes() for t in texts]
