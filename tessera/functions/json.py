@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 _STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
 
 
+def parsed(doc: Column) -> Column:
+    """An object with the parsed document as its field ``v``; null unless the whole text is one JSON value.
+
+    The parser ignores what follows a value, so the text has to fit into both an object and an array.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
+    return F.when(in_array.isNotNull(), F.try_parse_json(F.concat(F.lit('{"v":'), doc, F.lit("}"))))
+
+
 def json_int_field(doc: Column, key: str) -> Column:
     """The top-level ``key`` of a JSON object as a whole number, else null."""
-    v = F.try_parse_json(doc)
+    v = F.try_variant_get(parsed(doc), "$.v", "variant")
     field = F.try_variant_get(v, f"$.{key}", "variant")
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     is_int = F.schema_of_variant(field).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -26,9 +35,9 @@ def json_int_field(doc: Column, key: str) -> Column:
 
 def json_field(doc: Column, path: str, type_name: str) -> Column:
     """A typed value at a JSON path; null when absent or not convertible."""
-    return F.try_variant_get(F.try_parse_json(doc), path, type_name)
+    return F.try_variant_get(parsed(doc), "$.v" + path.removeprefix("$"), type_name)
 
 
 def json_minify(doc: Column) -> Column:
     """JSON text without insignificant white space; null when it does not parse."""
-    return F.when(F.try_parse_json(doc).isNotNull(), F.regexp_replace(doc, _STRING_OR_SPACE, "$1"))
+    return F.when(parsed(doc).isNotNull(), F.regexp_replace(doc, _STRING_OR_SPACE, "$1"))

@@ -54,3 +54,10 @@ def test_json_helpers(spark):
     assert [r["k"] for r in got] == [7, None, None, None, None, None, -3, None]
     assert [r["m"] for r in got] == ['{"k":7,"x":[1,2]}', '{"k":7.5}', '{"k":"7"}', '[1,2]', None, None,
                                      '{"a":"x  y","k":-3}', '{"p":1.50}']
+
+
+def test_json_with_text_after_the_value_does_not_parse(spark):
+    bad = ['{"k":1} x', '{"k":1}] [2', '{"k":1}} {"k":2', '{"k":1}, {"k":2}', '{"k":1}, "a":2', "", " "]
+    df = spark.createDataFrame([(b,) for b in bad] + [(' {"k": 1} ',)], "props string")
+    got = df.select(json_int_field(df.props, "k"), json_minify(df.props)).collect()
+    assert [tuple(r) for r in got] == [(None, None)] * len(bad) + [(1, '{"k":1}')]
