@@ -169,11 +169,16 @@ def with_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index")
             .drop("_pid", "_local", "_offset"))
 
 
-def join_positional(a: DataFrame, b: DataFrame, order_a: Sequence[str], order_b: Sequence[str]) -> DataFrame:
-    """Pair the n-th row of ``a`` with the n-th row of ``b`` (each in its own order)."""
+def join_positional(a: DataFrame, b: DataFrame, order_a: Sequence[str], order_b: Sequence[str],
+                    position: str | None = None) -> DataFrame:
+    """Pair the n-th row of ``a`` with the n-th row of ``b`` (each in its own order).
+
+    ``position`` names an output column for the 0-based n.
+    """
     ia = with_row_index(a, order_a, "_pos")
     ib = with_row_index(b, order_b, "_pos")
-    return ia.join(ib, "_pos").orderBy("_pos").drop("_pos")
+    paired = ia.join(ib, "_pos").orderBy("_pos")
+    return paired.withColumnRenamed("_pos", position) if position else paired.drop("_pos")
 
 
 # -- sets, sorts and limits --------------------------------------------------

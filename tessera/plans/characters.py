@@ -196,6 +196,25 @@ def character_pagerank_top(spark: SparkSession, tables_dir: str, k: int = 10, to
             .select("position", "character_id", "name", "rank").orderBy("position"))
 
 
+def character_graph_build(spark: SparkSession, tables_dir: str, unnamed: str = "Nobody", out_dir: str | None = None) -> DataFrame:
+    """Write the graph's vertex table (name and degree) and edge table; returns the vertices as read back.
+
+    Characters without a name line are called ``unnamed``. Degrees are summed
+    from distinct edges with multiplicities, combined map-side for hubs.
+    """
+    out = (out_dir or shared_path(spark, "character_graph")).rstrip("/")
+    links = edge_table(spark, tables_dir)
+    named = names_table(spark, tables_dir).withColumnRenamed("character_id", "id")
+    vertices, links = graph.graph_build(named, links, {"name": unnamed})
+    ends = links.select(F.col("src").alias("id"), "weight").unionByName(links.select(F.col("dst").alias("id"), "weight"))
+    degrees = ends.groupBy("id").agg(F.sum("weight").alias("degree"))
+    (vertices.join(degrees, "id", "left")
+     .select(F.col("id").alias("character_id"), "name", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
+     .write.mode("overwrite").parquet(f"{out}/vertices"))
+    links.write.mode("overwrite").parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/vertices")
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 EDGES_SQL = """
@@ -288,3 +307,8 @@ bfs(id, hops) AS (
 best AS (SELECT id, min(hops) AS hops FROM bfs GROUP BY id)
 SELECT v.id AS character_id, CAST(best.hops AS INTEGER) AS hops FROM v LEFT JOIN best ON v.id = best.id"""
 
+CHARACTER_GRAPH_BUILD_SQL = "WITH " + EDGES_SQL + DEGREES_SQL + "," + NAMES_SQL + """,
+ids AS (SELECT id FROM deg UNION SELECT character_id FROM names)
+SELECT ids.id AS character_id, CASE WHEN names.character_id IS NULL THEN 'Nobody' ELSE names.name END AS name,
+       coalesce(in_degree + out_degree, 0) AS degree
+FROM ids LEFT JOIN names ON names.character_id = ids.id LEFT JOIN deg ON deg.id = ids.id"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.strings import strip
 from tessera.operators.aggregates import stat_correlations, stat_crosstab, stat_describe
-from tessera.operators.relational import band, join_lookup, top_k
+from tessera.operators.relational import band, join_lookup, join_positional, top_k
 from tessera.plans.shop import (CLEAN_LINES_SQL, CLEAN_ORDERS_SQL, ORDER_TOTALS_CTE_SQL, clean_orders,
                                 distinct_lines, duck_strip, latest_orders, net_amount, read_shop, MONEY)
 from tessera.plans.sales import order_totals_of
@@ -234,6 +234,19 @@ def order_interaction_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("customer_code", "employee_id", "employee_last_name", "orders"))
 
 
+def freight_rank_pairs(spark: SparkSession, tables_dir: str, year_a: int = 1997, year_b: int = 1998) -> DataFrame:
+    """The n-th highest freight of one order year beside the n-th highest of another, down to the shorter year's end."""
+    orders = clean_orders(read_table(spark, tables_dir, "shop_orders"), ["order_date", "freight"])
+
+    def year(value: int, side: str) -> DataFrame:
+        return orders.where(F.col("order_year") == value).select(
+            F.col("order_id").alias(f"order_{side}"), F.col("freight").alias(f"freight_{side}"),
+            (F.lit(0.0) - F.col("freight")).alias(f"_falling_{side}"))
+
+    pairs = join_positional(year(year_a, "a"), year(year_b, "b"), ["_falling_a", "order_a"], ["_falling_b", "order_b"], "_n")
+    return pairs.select((F.col("_n") + 1).cast("bigint").alias("rank"), "order_a", "freight_a", "order_b", "freight_b")
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 ORDERS_BY_CUSTOMER_SQL = "WITH " + CLEAN_ORDERS_SQL + """
@@ -370,3 +383,11 @@ SELECT o.customer_code, o.employee_id, e.last_name AS employee_last_name, CAST(C
 FROM orders o LEFT JOIN employees e ON o.employee_id = e.employee_id
 WHERE o.customer_code IS NOT NULL
 GROUP BY o.customer_code, o.employee_id, e.last_name"""
+
+FREIGHT_RANK_PAIRS_SQL = "WITH " + CLEAN_ORDERS_SQL + """,
+ranked AS (
+  SELECT order_id, freight, order_year, row_number() OVER (PARTITION BY order_year ORDER BY freight DESC, order_id) AS rank
+  FROM orders_y WHERE order_year IN (1997, 1998)
+)
+SELECT a.rank, a.order_id AS order_a, a.freight AS freight_a, b.order_id AS order_b, b.freight AS freight_b
+FROM ranked a JOIN ranked b ON a.rank = b.rank AND a.order_year = 1997 AND b.order_year = 1998"""

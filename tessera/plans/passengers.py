@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.operators import ml
-from tessera.session import shared_path
-from tessera.sources.tables import read_table
+from tessera.session import cut_lineage, shared_path
+from tessera.sources.files import csv_fields, scan_libsvm, sink_text
+from tessera.sources.tables import SCHEMAS, read_table
 
 FEATURES = ["pclass", "gender", "age", "sibsp", "parch", "fare"]
 
@@ -149,6 +151,40 @@ def logistic_gradient_steps(spark: SparkSession, tables_dir: str, iterations: in
     return spark.createDataFrame(list(zip(FEATURES, map(float, w))), "feature string, weight double")
 
 
+def load_passenger_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load a passenger file with a header; malformed records go to a quarantine with their text and the reason.
+
+    A record is ``short`` (or ``long``) when its number of fields is wrong, and
+    ``bad_number`` when a number field does not read as its type. Written below
+    ``out_dir``: ``passengers``, ``quarantine`` and ``counts`` per reason.
+    Quoted text may hold line breaks, so a file is read by one task: split large lists into several files.
+    """
+    fields = SCHEMAS["passengers"]
+    raw = (spark.read.schema(StructType([*fields, StructField("_record", StringType())]))
+           .options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n", columnNameOfCorruptRecord="_record").csv(path))
+    raw = cut_lineage(raw)
+    size = F.size(csv_fields(F.col("_record")))
+    reason = F.when(size < len(fields), "short").when(size > len(fields), "long").otherwise("bad_number")
+    tagged = raw.withColumn("reason", F.when(F.col("_record").isNotNull(), reason))
+    number = F.when(F.col("ticket").rlike(r"\A[0-9]{1,18}\z"), F.col("ticket")).cast("bigint")
+    good = tagged.where(F.col("reason").isNull()).withColumn("fare", F.coalesce("fare", F.lit(0.0)))
+    good = good.select(*[number.alias("ticket_number") if c == "ticket" else F.col(c) for c in fields.names])
+    good.write.mode("overwrite").parquet(f"{out_dir}/passengers")
+    tagged.where(F.col("reason").isNotNull()).select("_record", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    (tagged.groupBy(F.coalesce("reason", F.lit("good")).alias("reason")).agg(F.count(F.lit(1)).alias("records"))
+     .write.mode("overwrite").parquet(f"{out_dir}/counts"))
+    return spark.read.parquet(f"{out_dir}/passengers")
+
+
+def passenger_vectors_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the labelled feature rows as sparse text lines ``label index:value ...`` and read them back."""
+    out = (out_dir or shared_path(spark, "passenger_vectors_export")).rstrip("/")
+    rows = passenger_features(spark, tables_dir).where(F.col("label").isNotNull())
+    entries = [F.when(F.col(c) != 0, F.concat(F.lit(f"{i}:"), F.col(c).cast("string"))) for i, c in enumerate(FEATURES, 1)]
+    sink_text(rows, f"{out}/lines", F.concat_ws(" ", F.col("label").cast("string"), *entries))
+    return scan_libsvm(spark, f"{out}/lines", len(FEATURES)).select("label", vector_to_array("features").alias("features"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 _SEX_SQL = "lower(regexp_replace(sex, '^\\s+|\\s+$', '', 'g'))"
@@ -188,3 +224,6 @@ SELECT CAST(SUM(actual) AS BIGINT) AS n, SUM(tp) / SUM(actual) AS accuracy,
        SUM(pr * actual) / SUM(actual) AS weighted_precision, SUM(rc * actual) / SUM(actual) AS weighted_recall,
        SUM(CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0.0 END * actual) / SUM(actual) AS weighted_f1
 FROM m"""
+
+PASSENGER_VECTORS_EXPORT_SQL = f"""
+SELECT label, [pclass, gender, age, sibsp, parch, fare] AS features FROM ({PASSENGER_FEATURES_SQL}) WHERE label IS NOT NULL"""

@@ -18,7 +18,8 @@ from tessera.operators.recommend import als_fit, als_grid_search as grid_search,
 from tessera.operators.relational import join_lookup
 from tessera.operators.similarity import item_cosine_similarity, similar_items
 from tessera.session import shared_path
-from tessera.sources.tables import read_table
+from tessera.sources.files import scan_delimited
+from tessera.sources.tables import SCHEMAS, read_table
 
 CATALOGUE_BROADCAST_ROWS = 1_000_000
 
@@ -157,7 +158,10 @@ def ratings_per_user_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_catalog_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split titles into name and year, and genre text into a list."""
-    m = read_table(spark, tables_dir, "movies")
+    return parse_catalog(read_table(spark, tables_dir, "movies"))
+
+
+def parse_catalog(movies: DataFrame) -> DataFrame:
     t = strip("title")
     pattern = r"^(.*) \((\d{4})\)$"
     has_year = t.rlike(pattern)
@@ -165,7 +169,27 @@ def movie_catalog_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     year = F.when(has_year, F.regexp_extract(t, pattern, 2).cast("int"))
     genres = F.when(F.col("genres") == "(no genres listed)", F.array().cast("array<string>")) \
         .otherwise(F.split("genres", r"\|", -1))
-    return m.select("movie_id", name.alias("name"), year.alias("year"), genres.alias("genres"))
+    return movies.select("movie_id", name.alias("name"), year.alias("year"), genres.alias("genres"))
+
+
+def load_rating_file(spark: SparkSession, path: str) -> DataFrame:
+    """Rating records ``user_id::movie_id::rating::ts`` without a header, with declared types."""
+    return scan_delimited(spark, path, "::", SCHEMAS["ratings"])
+
+
+def genre_taste(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """How each age group rates each genre, from raw ratings.
+
+    Ratings are summed per user, genre and age first, so counting distinct
+    raters needs no second shuffle of single ratings.
+    """
+    clean, _ = current_ratings(ratings, movies)
+    kinds = parse_catalog(movies).select("movie_id", F.array_distinct(F.array_remove("genres", "")).alias("genres"))
+    aged = clean.select("user_id", "movie_id", "rating").join(raters.select("user_id", "age"), "user_id")
+    each = join_lookup(aged, kinds, "movie_id", CATALOGUE_BROADCAST_ROWS).select("user_id", "age", "rating", F.explode("genres").alias("genre"))
+    users = each.groupBy("genre", "age", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return users.groupBy("genre", "age").agg(
+        F.sum("n").alias("rating_count"), F.count(F.lit(1)).alias("raters"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
 
 
 # -- factor models -------------------------------------------------------------
@@ -184,6 +208,18 @@ def als_train_predict(spark: SparkSession, tables_dir: str, rank: int = 10, iter
     return als_predict(fm, valid).select("user_id", "movie_id", "rating", "prediction")
 
 
+def als_validation_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the factor model beside that of always predicting the mean train rating."""
+    train = _splits(spark, tables_dir).where(F.col("split") == "train")
+    mean = train.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return spark.range(1).select(F.lit(0).cast("bigint").alias("scored_rows"), F.lit(None).cast("double").alias("rmse"),
+                                     F.lit(None).cast("double").alias("baseline_rmse"))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, F.lit(2))))
+    return als_train_predict(spark, tables_dir).agg(
+        F.count(F.lit(1)).alias("scored_rows"), error(F.col("prediction")).alias("rmse"), error(F.lit(mean)).alias("baseline_rmse"))
+
+
 def als_recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 10, users: DataFrame | None = None,
                         rank: int = 10, iterations: int = 20, reg: float = 0.01) -> DataFrame:
     """Top ``k`` movies for each train user (or the given users) from the trained model."""
