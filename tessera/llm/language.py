@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm import kneser_ney
 from tessera.llm.common import read
+from tessera.session import bounded_broadcast
 
-#: Labelled documents that the field is fitted on, and the longest of them in characters.
-MAX_FIT_ROWS = 3_000
+#: Different labelled texts of each language that the field is fitted on at most, and the longest of them in characters.
+MAX_FIT_TEXTS = 750
 MAX_FIT_CHARS = 20_000
+MAX_BROADCAST_TEXTS = 1_000_000
 LEXICON = 1 << 16
 TRIPLES = kneser_ney.SYMBOLS ** 3
 #: Words labelled together, and neighbours on either side that they are labelled with.
@@ -143,10 +145,20 @@ class LanguageField:
         return out / np.maximum(n, 1)[:, None]
 
 
+def fit_sample(docs: DataFrame, learn: Column) -> DataFrame:
+    """Up to MAX_FIT_TEXTS different texts of each language; copies count once, so no repeated text fills the sample.
+
+    Texts are dealt into slots by hash and the smallest hash of each slot is taken: only hashes are shuffled to choose.
+    """
+    usable = docs.filter(learn & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}") & (F.length("text") <= MAX_FIT_CHARS))
+    usable = usable.select("text", "lang", F.xxhash64("text").alias("hash"))
+    picked = usable.groupBy("lang", F.pmod("hash", F.lit(MAX_FIT_TEXTS)).alias("slot")).agg(F.min("hash").alias("hash")).drop("slot")
+    return usable.join(bounded_broadcast(picked, MAX_BROADCAST_TEXTS), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).orderBy("lang", "hash")
+
+
 def identify(docs: DataFrame, learn: Column) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of (doc_id, text, lang) rows, learning where ``learn`` holds."""
-    sample = (docs.filter(learn & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}") & (F.length("text") <= MAX_FIT_CHARS))
-              .select("text", "lang").orderBy(F.xxhash64("text")).limit(MAX_FIT_ROWS).collect())
+    sample = fit_sample(docs, learn).collect()
     field = LanguageField(sorted({r["lang"] for r in sample}))
     if sample:
         field.fit([r["text"] for r in sample], [r["lang"] for r in sample])

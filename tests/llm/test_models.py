@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import host_trust, kneser_ney, language, perplexity, toxicity
 
@@ -73,3 +74,13 @@ def test_odd_rows_without_anything_to_learn(spark, scratch, texts):
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
     for job in (language.identify_documents, perplexity.classify_documents, toxicity.score_documents):
         assert job(spark, scratch).count() == len(texts)
+
+
+def test_copies_of_one_text_do_not_fill_the_language_sample(spark):
+    # made up for the test: one text makes up nearly all rows
+    rows = [(i, "the same words again and again", "en") for i in range(3000)]
+    rows += [(3000 + i, f"der hund und die katze nummer {i}", "de") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language.fit_sample(docs, F.lit(True)).groupBy("lang").count().collect()
+    counts = {r["lang"]: r["count"] for r in sample}
+    assert counts["en"] == 1 and counts["de"] > 40
