@@ -138,7 +138,7 @@ def survival_batch_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     unlabelled = passenger_features(spark, tables_dir).where(F.col("label").isNull())
     scored = ml.score(model, unlabelled, FEATURES).select(
         F.col("passenger_id").alias("PassengerId"), F.col("prediction").cast("int").alias("Survived"))
-    scored.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/csv")
+    scored.repartition(1).write.mode("overwrite").option("header", True).csv(f"{out}/csv")
     back = spark.read.schema("PassengerId long, Survived int").option("header", True).csv(f"{out}/csv")
     return back.select(F.col("PassengerId").alias("passenger_id"), F.col("Survived").alias("survived"))
 

@@ -69,15 +69,17 @@ def ratings_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def merge_rating_batch(spark: SparkSession, table_path: str, batch: DataFrame, movies: DataFrame,
-                       out_path: str) -> DataFrame:
+                       out_path: str, quarantine_path: str) -> DataFrame:
     """Apply a later batch of raw rows to a written clean table; the newest ts wins.
 
     The result equals ingesting all rows at once. It is written to ``out_path``
-    (a new folder, since the input table is read while writing).
+    (a new folder, since the input table is read while writing). The batch's
+    rejected rows are added to the quarantine.
     """
     current = spark.read.parquet(table_path).select("user_id", "movie_id", "rating", "ts")
-    good, _ = current_ratings(current.unionByName(batch.select("user_id", "movie_id", "rating", "ts")), movies)
+    good, bad = current_ratings(current.unionByName(batch.select("user_id", "movie_id", "rating", "ts")), movies)
     good.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(out_path)
 
 

@@ -94,7 +94,7 @@ def orders_missing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with no line at all: a left anti join of orders against line order ids."""
     shop_orders, order_details = read_shop(spark, tables_dir)
     orders = clean_orders(shop_orders, ["customer_code", "order_date"])
-    return (orders.join(order_details.select("order_id"), "order_id", "left_anti")
+    return (orders.join(order_details.select("order_id").distinct(), "order_id", "left_anti")
             .select("order_id", "customer_code", "order_date"))
 
 

@@ -47,9 +47,12 @@ def test_ingest_then_merge_equals_ingest_of_all(spark, small_dir, scratch):
     early, late = raw.where("ts < 1050000000"), raw.where("ts >= 1050000000")
     good, _ = ratings.current_ratings(early, movies)
     good.write.parquet(f"{scratch}/first")
-    merged = ratings.merge_rating_batch(spark, f"{scratch}/first", late, movies, f"{scratch}/merged")
+    merged = ratings.merge_rating_batch(spark, f"{scratch}/first", late, movies, f"{scratch}/merged", f"{scratch}/rejects")
     whole = ratings.clean_ratings(spark, small_dir)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    known = {r[0] for r in movies.select("movie_id").collect()}
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.count() > 0 and not known & {r["movie_id"] for r in rejects.where("reason = 'unknown_movie'").collect()}
 
 
 def test_pair_similarity_laws(spark, small_dir):
