@@ -8,9 +8,12 @@ the shingles come in the same order.
 
 Sketches are sorted across the cluster, each followed by the text's other
 sketches, so similar texts become neighbours. A text is compared with the text
-before it and with the first one of its run, in every class: the number of
-comparisons grows with the number of texts, however large a group is, and
-partitions of a range sort split any hot sketch. Candidates are verified on
+before it and with the first one of its run, in every class; partitions of a
+range sort split any hot sketch. Then texts of a run that are not connected yet
+are compared with its best linked one, such as the original of many copies,
+until this finds no link. Last, every two texts of a run that are still not
+connected are compared, so the groups are those of all pairs that share
+sketches, while large groups need few comparisons. Candidates are verified on
 their words; connected components of the verified links are the groups.
 
 Defined results: texts with the same content are one group, whatever their
@@ -179,13 +182,9 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array([similar(x, y) for x, y in zip(a, b)], pa.bool_()))
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """Verified pairs ``src``, ``dst`` of different texts, for (key, text) rows where key identifies the text."""
-    low = texts.select("key", F.lower("text").alias("text"))
-    sketches = stored(low.mapInArrow(sketch, "key string, bin int, value long, others binary").dropDuplicates(["key", "bin"]))
-    pairs = stored(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
-                   .mapInArrow(neighbours, "src string, dst string").filter("src != dst")
-                   .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+def verified(pairs: DataFrame, low: DataFrame) -> DataFrame:
+    """The pairs ``src``, ``dst`` whose texts are similar."""
+    pairs = stored(pairs.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
     ends = pairs.select(F.col("src").alias("key")).unionByName(pairs.select(F.col("dst").alias("key"))).distinct()
     wanted = stored(low.join(stored(ends).hint("shuffle_hash"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
     both = (pairs.join(wanted.select(F.col("key").alias("src"), F.col("text").alias("a")), "src")
@@ -193,6 +192,46 @@ def links(texts: DataFrame) -> DataFrame:
     return stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src string, dst string"))
 
 
+def open_runs(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of the runs whose texts the links found do not all connect, with their ``part`` and number of ``links``."""
+    ends = found.select(F.col("src").alias("key")).unionByName(found.select(F.col("dst").alias("key")))
+    parts = connected_components(found).select(F.col("id").alias("key"), "component")
+    known = stored(parts.join(ends.groupBy("key").agg(F.count("*").alias("links")), "key"))
+    rows = stored(shared.join(known, "key", "left").select(
+        *shared.columns, F.coalesce("component", "key").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
+    runs = rows.groupBy("bin", "value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    return stored(rows.join(runs.select("bin", "value"), ["bin", "value"], "left_semi"))
+
+
+def across(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Candidate pairs of a row and another one of its run that no links connect yet."""
+    place = [(f"substring(a.others, {2 * i + 1}, 2)", f"substring(b.others, {2 * i + 1}, 2)") for i in range(BINS)]
+    alike = " + ".join(f"int({x} = {y} and {x} != X'0000')" for x, y in place)
+    filled = [" + ".join(f"int({p[i]} != X'0000')" for p in place) for i in (0, 1)]
+    return (rows.alias("a").join(others.alias("b"), F.expr(
+        f"a.bin = b.bin and a.value = b.value and a.part != b.part and {alike} >= least(2, {filled[0]}, {filled[1]})"))
+        .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")))
+
+
+def links(texts: DataFrame) -> DataFrame:
+    """Verified pairs ``src``, ``dst`` that connect all similar texts, for (key, text) rows where key identifies the text."""
+    low = texts.select("key", F.lower("text").alias("text"))
+    sketches = stored(low.mapInArrow(sketch, "key string, bin int, value long, others binary").dropDuplicates(["key", "bin"]))
+    found = verified(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
+                     .mapInArrow(neighbours, "src string, dst string"), low)
+    runs = sketches.groupBy("bin", "value").count().filter("count > 1")
+    rows = open_runs(stored(sketches.join(runs.select("bin", "value"), ["bin", "value"], "left_semi")), found)
+    while True:
+        best = F.max_by(F.struct("key", "others", "part"), F.struct("links", "key")).alias("best")
+        centres = stored(rows.groupBy("bin", "value").agg(best).select("bin", "value", "best.*"))
+        new = verified(across(rows, centres), low)
+        if new.isEmpty():
+            break
+        found = stored(found.unionByName(new))
+        rows = open_runs(rows.drop("part", "links"), found)
+    return found.unionByName(verified(across(rows, rows.filter("true")).filter("src < dst"), low))
+
+
 def with_group(docs: DataFrame, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
     """``row`` (a struct of the given columns, else all), ``key`` of its text, and ``group``, the same for near duplicates."""
     text = F.coalesce(F.col(text_col), F.lit(""))

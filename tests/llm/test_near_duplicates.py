@@ -54,6 +54,23 @@ def test_groups_match_all_pairs(spark, scratch):
     assert near.keep_one(docs.limit(0)).count() == 0
 
 
+def test_copies_alike_only_through_their_original(spark):
+    # made up for the test: each copy has its own 20 edits, so two copies are less than 0.8 alike
+    rng = random.Random(5)
+    base = invented(rng, 1000)
+    texts = [" ".join(base)]
+    for i in range(400):
+        copy = base[:]
+        for k in range(20):
+            copy[50 * k + rng.randrange(8, 42)] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    assert all(len(sets[0] & s) >= 0.8 * len(sets[0] | s) for s in sets)
+    assert all(len(a & b) < 0.8 * len(a | b) for a, b in itertools.combinations(sets[1:60], 2))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert [r["doc_id"] for r in near.keep_one(docs).collect()] == [0]
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(1)
     for n, m in ((1, 1), (20, 25), (60, 50)):
