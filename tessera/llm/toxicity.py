@@ -1,9 +1,11 @@
 """Toxicity: how much likelier a text's words are in toxic than in ordinary text.
 
-One Kneser-Ney model is counted from toxic and one from ordinary documents; both
-back off to the counts they share, so what neither knows speaks for neither.
-Each word gets the difference of its log likelihoods, divided by its length. A
-few expressions make a long text toxic, so a document is described by its most
+Every word of the labelled texts is counted by class, and its value is how much
+higher the odds of a toxic text are where it occurs. Words of no labelled text
+are valued by their letters: one Kneser-Ney model is counted from toxic and one
+from ordinary documents, and a word gets the difference of its log likelihoods,
+divided by its length. The counts are joined to the words, so they may grow with
+the corpus. A few expressions make a long text toxic, so a document is described by its most
 telling words and its mean; a logistic curve turns these into a score.
 
 Defined results: null and empty texts have no words and score as texts without
@@ -21,46 +23,90 @@ from pyspark.sql import functions as F
 
 from tessera.llm import kneser_ney
 from tessera.llm.common import read, stored
+from tessera.llm.near_duplicates import word_ids
+from tessera.llm.repeated_text import buffers
 from tessera.session import bounded_broadcast
 
 #: The logistic curve is fitted on at most this many labelled documents.
 MAX_FIT_ROWS = 20_000
 MAX_BROADCAST_LABELS = 1_000_000
+#: A larger table of words is joined by a shuffle.
+MAX_BROADCAST_WORDS = 1_000_000
 #: Shorter words count as if they had this many letters.
 LEAST_LETTERS = 4
+#: A word's share of toxic texts is drawn towards that of all texts, as if it stood in this many more.
+PRIOR_TEXTS = 2
 FEATURES = ["most", "second", "mean"]
 
 
-def word_features(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """Add ``FEATURES`` to the columns of ``texts``, whose last one is the text."""
+def document_words(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """One row for each different word of a text: ``row``, ``own``, ``word``, how often (``n``) and its ``letters``' value.
+
+    ``texts`` has the columns row, own and text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros((3, batch.num_rows))
-            for row, symbols, begin in kneser_ney.letters(batch.columns[-1]):
-                inside = np.concatenate([[False], symbols > 0, [False]])
-                edge = np.flatnonzero(inside[1:] != inside[:-1])
-                start, end = edge[::2], edge[1::2]
-                if not len(start):
-                    continue
+            data, offsets = buffers(batch.column(2))
+            for row, symbols, begin in kneser_ney.letters(batch.column(2)):
+                text = np.ones(len(symbols), bool)
+                text[(begin[:, None] + np.arange(kneser_ney.ORDER - 1)).ravel()] = False
+                padded = np.zeros(len(symbols), np.uint8)
+                padded[text] = data[offsets[row]:offsets[row + len(begin)]]
+                start, words = word_ids(padded)
+                gaps = np.append(np.flatnonzero((symbols == 0) | (symbols == 28)), len(symbols))
+                end = gaps[np.searchsorted(gaps, start)]
                 sums = np.concatenate([[0], np.cumsum(ratio[kneser_ney.grams(symbols)], dtype=float), [0]])
                 sums[-1] = sums[-2]
                 value = (sums[end + 1] - sums[start]) / np.maximum(end + 1 - start, LEAST_LETTERS)
                 doc = np.searchsorted(begin, start, "right") - 1
-                order = np.lexsort((-value, doc))
-                value, doc = value[order], doc[order]
-                first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
-                last = np.append(first[1:], len(doc)) - 1
-                at = doc[first] + row
-                out[0, at] = value[first]
-                out[1, at] = np.where(last > first, value[np.minimum(first + 1, last)], 0)
-                out[2, at] = np.add.reduceat(value, first) / (last - first + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, out)], [*batch.schema.names[:-1], *FEATURES])
-
-    schema = texts.select(*texts.columns[:-1]).schema
-    for name in FEATURES:
-        schema = schema.add(name, "double")
-    return texts.mapInArrow(run, schema)
+                order = np.lexsort((words, doc))
+                words, doc, value = words[order], doc[order], value[order]
+                new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])])[:len(words)])
+                at = pa.array(doc[new] + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(words[new].view(np.int64)),
+                     pa.array(np.diff(np.append(new, len(words)))), pa.array(value[new])], ["row", "own", "word", "n", "letters"])
+
+    return texts.mapInArrow(run, "row long, own int, word long, n long, letters double")
+
+
+def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (row, n, value) to the two highest values, the sum and the number of words of each row of a batch."""
+    for batch in batches:
+        row, n, value = (c.to_numpy() for c in batch.columns)
+        order = np.lexsort((-value, row))
+        row, n, value = row[order], n[order], value[order]
+        first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])[:len(row)])
+        if not len(first):
+            continue
+        last = np.append(first[1:], len(row)) - 1
+        follower = np.where(n[first] > 1, value[first], np.where(last > first, value[np.minimum(first + 1, last)], -np.inf))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            row[first], value[first], follower, np.add.reduceat(value * n, first), np.add.reduceat(n, first))],
+            ["row", "most", "second", "total", "n"])
+
+
+def word_features(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """``row`` and ``FEATURES`` of every text with words, for (row, own, text) rows; ``own`` is the label learnt from, or null.
+
+    A text's own label does not count for its words, so texts that were learnt from are measured as new ones are.
+    """
+    words = document_words(texts, ratio)
+    labelled = texts.filter("own is not null")
+    counts = document_words(labelled, ratio).groupBy("word").agg(F.sum("own").alias("toxic"), F.count("*").alias("texts"))
+    seen = bounded_broadcast(stored(counts), MAX_BROADCAST_WORDS)
+    share = labelled.agg(F.avg("own")).first()[0] or 0.0
+    share = min(max(share, 1e-6), 1 - 1e-6)
+    toxic = F.col("toxic") - F.coalesce("own", F.lit(0))
+    others = F.col("texts") - F.col("own").isNotNull().cast("int")
+    odds = F.log((toxic + PRIOR_TEXTS * share) / (others - toxic + PRIOR_TEXTS * (1 - share))) - float(np.log(share / (1 - share)))
+    value = F.when(others > 0, odds).otherwise(F.col("letters"))
+    parts = words.join(seen, "word", "left").select("row", "n", value.alias("value")).mapInArrow(
+        strongest, "row long, most double, second double, total double, n long")
+    top = F.sort_array(F.flatten(F.collect_list(F.array("most", "second"))), asc=False)
+    return (parts.groupBy("row").agg(top.alias("top"), (F.sum("total") / F.sum("n")).alias("mean"))
+            .select("row", F.col("top")[0].alias("most"), F.when(F.col("top")[1] > float("-inf"), F.col("top")[1]).otherwise(0.0).alias("second"), "mean"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, float]:
@@ -80,14 +126,16 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
     """Add ``score`` to (doc_id, text) rows, learning from the (doc_id, toxic) labels of rows where ``learn`` holds."""
     known = bounded_broadcast(labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label")),
                               MAX_BROADCAST_LABELS)
-    rows = docs.select("doc_id", "text")
-    taught = rows.filter(learn).join(known, "doc_id").select(F.col("label").cast("int").alias("label"), "text")
-    counts = kneser_ney.count_grams(taught)
+    rows = stored(docs.select("doc_id", F.lower("text").alias("text"), learn.alias("learn")).join(known, "doc_id", "left").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.when(F.col("learn"), F.col("label")).cast("int").alias("own"), "text"))
+    counts = kneser_ney.count_grams(rows.filter("own is not null").select("own", "text"))
     empty = np.zeros(kneser_ney.SYMBOLS ** kneser_ney.ORDER)
     toxic, plain = counts.get(1, empty), counts.get(0, empty)
     model = lambda own: kneser_ney.log_probabilities(own, toxic + plain)
-    measured = stored(word_features(rows, model(toxic) - model(plain)))
-    sample = (measured.filter(learn).join(known, "doc_id").select("label", *FEATURES)
+    features = word_features(rows.select("row", "own", "text"), model(toxic) - model(plain))
+    measured = stored(rows.select("row", "doc_id", "own").join(features, "row", "left").select(
+        "doc_id", "own", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in FEATURES]))
+    sample = (measured.filter("own is not null").select(F.col("own").alias("label"), *FEATURES)
               .orderBy(F.xxhash64("doc_id")).limit(MAX_FIT_ROWS).toArrow())
     y = sample.column("label").to_numpy().astype(float)
     if len(set(y.tolist())) < 2:

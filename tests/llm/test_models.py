@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import host_trust, kneser_ney, language, perplexity, toxicity
+from tests.conftest import data_root
 
 
 def test_url_rules_and_spread(spark):
@@ -67,6 +68,13 @@ def test_toxic_expressions_are_found(spark, scratch):
     assert [r["predicted"] for r in got if r["doc_id"] in (400, 401)] == [0, 0]
 
 
+def test_held_out_toxic_documents_are_found(spark):
+    tables = f"{data_root()}/sf0.1"
+    out = toxicity.score_documents(spark, tables).filter("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
+    share = {r[0]: r[1] for r in out.groupBy("toxic").avg("predicted").collect()}
+    assert share[1] > 0.85 and share[0] < 0.01
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None, None), (None, "", "en"), (2, "12 !", "en"), (3, "word " * 50_000, None)]])
 def test_odd_rows_without_anything_to_learn(spark, scratch, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
