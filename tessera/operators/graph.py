@@ -166,6 +166,28 @@ def _fingerprint(df: DataFrame) -> tuple:
     return tuple(row)
 
 
+#: A vertex with fewer edges than this is never a hub.
+HUB_EDGES = 10_000
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, key: str, other: str, n_rows: int) -> DataFrame:
+    """Join ``facts``, one row for each ``key`` with its number of rows ``n``, to ``rows``; hubs go to many tasks.
+
+    A hub holds more than a quarter of an even task's share of the ``n_rows``
+    rows, so there are at most four for each task and they can be broadcast.
+    Its rows are spread by ``other``, and its facts are sent to every part.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(HUB_EDGES, n_rows // (4 * tasks))
+    if n_rows <= most:
+        return rows.join(facts.drop("n"), key)
+    hubs = F.broadcast(facts.where(F.col("n") > most).select(key, F.lit(tasks).alias("_parts")))
+    part = F.pmod(F.hash(other), F.coalesce("_parts", F.lit(1)))
+    every = F.explode(F.sequence(F.lit(0), F.when(F.col("n") > most, tasks - 1).otherwise(0)))
+    return (rows.join(hubs, key, "left").withColumn("_part", part).drop("_parts")
+            .join(facts.withColumn("_part", every).drop("n"), [key, "_part"]).drop("_part"))
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every vertex with the smallest id of its weakly connected component.
 
@@ -173,8 +195,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     undirected simple graph until the edge set stops changing; the number of
     rounds grows with the logarithm of the component size, not its diameter,
     so a long chain does not cost one round per link. Each star step is an
-    aggregate of per-vertex minima joined back to the edges, so a hub's
-    neighbours stream through a join instead of being gathered into one list.
+    aggregate of per-vertex minima joined back to the edges. The rounds turn a
+    giant component into one star, so the rows of such a hub are spread over
+    many tasks and no task receives the whole component.
     """
     verts = vertices_of(edges)
     cur = cut_lineage(undirected_simple(edges).select(F.col("hi").alias("a"), F.col("lo").alias("b")))
@@ -183,14 +206,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         # Large star: every neighbour v > u of u is linked to the minimum of u's closed neighbourhood.
         sym = cur.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             cur.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        mins = sym.groupBy("u").agg(F.min("v").alias("m"))
-        large = (sym.join(mins, "u").where(F.col("v") > F.col("u"))
+        mins = sym.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+        large = (spread_join(sym.where(F.col("v") > F.col("u")), mins, "u", "v", 2 * prev[0])
                  .select(F.col("v").alias("x"), F.least("m", "u").alias("y")))
         # Small star: every vertex u and its smaller neighbours are linked to the smallest of them.
         oriented = (large.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v"))
                     .where(F.col("u") != F.col("v")).distinct())
-        mins2 = oriented.groupBy("u").agg(F.min("v").alias("m"))
-        small = (oriented.join(mins2, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+        mins2 = oriented.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+        small = (spread_join(oriented, mins2, "u", "v", 2 * prev[0]).select(F.col("v").alias("x"), F.col("m").alias("y"))
                  .unionByName(mins2.select(F.col("u").alias("x"), F.col("m").alias("y"))))
         nxt = (small.where(F.col("x") != F.col("y"))
                .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
