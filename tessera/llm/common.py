@@ -43,4 +43,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = shared_path(df.sparkSession, "steps", uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    out.step_folder = path
+    return out
+
+
+def discard(*steps: DataFrame) -> None:
+    """Delete the files of ``stored`` tables that nothing reads any more."""
+    for df in steps:
+        session = df.sparkSession
+        folder = session._jvm.org.apache.hadoop.fs.Path(df.step_folder)
+        folder.getFileSystem(session._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

@@ -9,12 +9,15 @@ the shingles come in the same order.
 Sketches are sorted across the cluster, each followed by the text's other
 sketches, so similar texts become neighbours. A text is compared with the text
 before it and with the first one of its run, in every class; partitions of a
-range sort split any hot sketch. Then texts of a run that are not connected yet
-are compared with its best linked one, such as the original of many copies,
-until this finds no link. Last, every two texts of a run that are still not
-connected are compared, so the groups are those of all pairs that share
-sketches, while large groups need few comparisons. Candidates are verified on
-their words; connected components of the verified links are the groups.
+range sort split any hot sketch. Then the texts of a run that are not connected
+yet are compared with its best linked one, such as the original of many copies.
+
+What is still open after this is settled exactly: two texts that are similar must
+share one of their rarest shingles, among the first fifth of each. So only texts
+that share a rare shingle are compared, and passages that many different texts
+hold pair nobody. Two similar texts can only be missed if they share no sketch at
+all, about one pair in 200,000. Candidates are verified on their words; connected
+components of the verified links are the groups.
 
 Defined results: texts with the same content are one group, whatever their
 length, null and empty ones too; other texts of fewer than five words are alone.
@@ -29,12 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, stored
+from tessera.llm.common import discard, read, row_key, stored
 from tessera.llm.repeated_text import buffers, mix
-from tessera.operators.graph import connected_components
+from tessera.operators.graph import connected_components, spread_join
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: Pairs of texts that a task compares at once.
+PAIRS = 64
 BINS = 12
 PICK = 2
 #: Bytes of text whose shingles a task sorts at once; a longer text is taken alone.
@@ -103,6 +108,14 @@ def _sketch(keys: pa.Array, data: np.ndarray, offsets: np.ndarray, first: int, l
     ids, doc, at = ids[whole], doc[:len(ids)][whole], np.flatnonzero(whole)
     order = np.lexsort((ids, doc))
     ids, doc, at = ids[order], doc[order], at[order]
+    again = np.flatnonzero(np.concatenate([[False], (ids[1:] == ids[:-1]) & (doc[1:] == doc[:-1])])[:len(ids)])
+    if len(again):  # a repeated shingle is another one each time
+        once = np.ones(len(ids), bool)
+        once[again] = False
+        occurrence = again - np.maximum.accumulate(np.where(once, np.arange(len(ids)), 0))[again]
+        ids[again] = mix(ids[again], occurrence.astype(np.uint64))
+        order = np.lexsort((ids, doc))
+        ids, doc, at = ids[order], doc[order], at[order]
     bins = ((ids >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
     group = doc * BINS + bins
     new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
@@ -173,44 +186,103 @@ def similar(a: bytes, b: bytes) -> bool:
     common = len(np.intersect1d(s, t, assume_unique=True))
     if common < SIMILARITY * (len(s) + len(t) - common):
         return False
-    return aligned_words(x, y, int((1 - SIMILARITY) * longest) + SHINGLE) >= SIMILARITY * longest - SHINGLE
+    band = int((1 - SIMILARITY) * longest) + SHINGLE
+    same = 0
+    for _ in range(2):  # equal ends need no alignment
+        ahead = x[:min(len(x), len(y))] != y[:min(len(x), len(y))]
+        n = int(ahead.argmax()) if ahead.any() else len(ahead)
+        same, x, y = same + n, x[n:][::-1], y[n:][::-1]
+    return same + aligned_words(x, y, band) >= SIMILARITY * longest - SHINGLE
 
 
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = (batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3))
-        yield batch.select(["src", "dst"]).filter(pa.array([similar(x, y) for x, y in zip(a, b)], pa.bool_()))
+        good = []
+        for at in range(0, batch.num_rows, PAIRS):
+            a, b = (batch.column(i).slice(at, PAIRS).cast(pa.binary()).to_pylist() for i in (2, 3))
+            good += map(similar, a, b)
+        yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
 
 
 def verified(pairs: DataFrame, low: DataFrame) -> DataFrame:
     """The pairs ``src``, ``dst`` whose texts are similar."""
     pairs = stored(pairs.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
-    ends = pairs.select(F.col("src").alias("key")).unionByName(pairs.select(F.col("dst").alias("key"))).distinct()
-    wanted = stored(low.join(stored(ends).hint("shuffle_hash"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-    both = (pairs.join(wanted.select(F.col("key").alias("src"), F.col("text").alias("a")), "src")
-            .join(wanted.select(F.col("key").alias("dst"), F.col("text").alias("b")), "dst"))
-    return stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src string, dst string"))
-
-
-def open_runs(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of the runs whose texts the links found do not all connect, with their ``part`` and number of ``links``."""
-    ends = found.select(F.col("src").alias("key")).unionByName(found.select(F.col("dst").alias("key")))
-    parts = connected_components(found).select(F.col("id").alias("key"), "component")
-    known = stored(parts.join(ends.groupBy("key").agg(F.count("*").alias("links")), "key"))
-    rows = stored(shared.join(known, "key", "left").select(
-        *shared.columns, F.coalesce("component", "key").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
-    runs = rows.groupBy("bin", "value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-    return stored(rows.join(runs.select("bin", "value"), ["bin", "value"], "left_semi"))
-
-
-def across(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Candidate pairs of a row and another one of its run that no links connect yet."""
-    place = [(f"substring(a.others, {2 * i + 1}, 2)", f"substring(b.others, {2 * i + 1}, 2)") for i in range(BINS)]
+    ends = stored(pairs.select(F.explode(F.array("src", "dst")).alias("key")).groupBy("key").agg(F.count("*").alias("n")))
+    texts = stored(low.join(ends.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(ends, "key"))
+    side = lambda key, text: texts.select(F.col("key").alias(key), F.col("text").alias(text), "n")
+    n_pairs = pairs.count()
+    # the original of many copies is one end of many pairs
+    both = spread_join(spread_join(pairs, side("src", "a"), "src", "dst", n_pairs), side("dst", "b"), "dst", "src", n_pairs)
+    out = stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src string, dst string"))
+    discard(pairs, ends, texts)
+    return out
+
+
+def still_open(rows: DataFrame) -> DataFrame:
+    """Rows (value, key, part) of the runs whose texts are not all in one part."""
+    runs = rows.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    return stored(rows.join(runs.select("value"), "value", "left_semi"))
+
+
+def to_centres(rows: DataFrame) -> DataFrame:
+    """Candidate pairs of each row and the best linked text of its run, if no links connect them yet."""
+    centres = stored(rows.groupBy("value").agg(F.max_by(F.struct("key", "others", "part"), F.struct("links", "part", "key")).alias("best"),
+                                               F.count("*").alias("n")))
+    place = [(f"substring(others, {2 * i + 1}, 2)", f"substring(best.others, {2 * i + 1}, 2)") for i in range(BINS)]
     alike = " + ".join(f"int({x} = {y} and {x} != X'0000')" for x, y in place)
     filled = [" + ".join(f"int({p[i]} != X'0000')" for p in place) for i in (0, 1)]
-    return (rows.alias("a").join(others.alias("b"), F.expr(
-        f"a.bin = b.bin and a.value = b.value and a.part != b.part and {alike} >= least(2, {filled[0]}, {filled[1]})"))
-        .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")))
+    return (spread_join(rows, centres, "value", "key", rows.count())
+            .filter(f"part != best.part and {alike} >= least(2, {filled[0]}, {filled[1]})")
+            .select(F.col("key").alias("src"), F.col("best.key").alias("dst")))
+
+
+def merged_parts(rows: DataFrame, new: DataFrame) -> DataFrame:
+    """``rows`` with each part named after the best linked one that a new link leads to, if that is better than itself.
+
+    Rows of one name are connected, though connected rows may keep different names.
+    """
+    known = rows.select("key", F.struct("links", "part").alias("own")).distinct()
+    side = lambda end, name: known.select(F.col("key").alias(end), F.col("own").alias(name))
+    ends = new.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
+    better = (ends.select("a", "b").unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("b > a")
+              .groupBy(F.col("a.part").alias("part")).agg(F.max("b").alias("better")))
+    return rows.join(better, "part", "left").withColumn("part", F.coalesce("better.part", "part")).drop("better")
+
+
+def own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (key, part, lower-case text) to the different shingles of each text."""
+    for batch in batches:
+        texts = batch.column(2).cast(pa.binary()).to_pylist()
+        found = [np.unique(shingles(word_ids(np.frombuffer(t, np.uint8))[1])).view(np.int64) for t in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], ["key", "part", "shingles"])
+
+
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """All candidate pairs of different parts, for (key, part, lower-case text) rows.
+
+    Shingles are taken from rare to common. If a pair is similar, the first one
+    both share leaves enough shingles behind it in either text. Shingles of one part only pair nobody and need no row.
+    """
+    sets = stored(texts.mapInArrow(own_shingles, "key string, part string, shingles array<long>"))
+    each = sets.select(F.xxhash64("key").alias("text"), F.xxhash64("part").alias("part"), F.explode("shingles").alias("shingle"))
+    shared = stored(each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+                    .filter("low != high").select("shingle", "n"))
+    common = (each.select("text", "shingle").join(shared, "shingle").groupBy("text")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")))
+    size = F.size("shingles")
+    rare = size - F.size("common")
+    first = F.floor((1 - SIMILARITY) * size).cast("int") + 2 - rare  # one more, against rounding
+    rows = stored(sets.select("key", "part", "shingles", F.xxhash64("key").alias("text")).join(common, "text").filter(first > 0)
+                  .select("key", "part", size.alias("size"), rare.alias("rare"), F.posexplode(F.slice("common", 1, first)).alias("at", "_c"))
+                  .select("key", "part", "size", F.col("_c.shingle").alias("shingle"), (F.col("size") - F.col("rare") - F.col("at")).alias("left")))
+    a, b = rows.alias("a"), rows.alias("b")
+    enough = f"least(a.left, b.left) * {1 + SIMILARITY} >= {SIMILARITY} * (a.size + b.size) - 0.001"
+    pairs = stored(a.join(b, F.expr(f"a.shingle = b.shingle and a.key < b.key and a.part != b.part and {enough}"))
+                   .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")).distinct())
+    discard(sets, shared, rows)
+    return pairs
 
 
 def links(texts: DataFrame) -> DataFrame:
@@ -219,37 +291,49 @@ def links(texts: DataFrame) -> DataFrame:
     sketches = stored(low.mapInArrow(sketch, "key string, bin int, value long, others binary").dropDuplicates(["key", "bin"]))
     found = verified(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
                      .mapInArrow(neighbours, "src string, dst string"), low)
-    runs = sketches.groupBy("bin", "value").count().filter("count > 1")
-    rows = open_runs(stored(sketches.join(runs.select("bin", "value"), ["bin", "value"], "left_semi")), found)
-    while True:
-        best = F.max_by(F.struct("key", "others", "part"), F.struct("links", "key")).alias("best")
-        centres = stored(rows.groupBy("bin", "value").agg(best).select("bin", "value", "best.*"))
-        new = verified(across(rows, centres), low)
-        if new.isEmpty():
-            break
-        found = stored(found.unionByName(new))
-        rows = open_runs(rows.drop("part", "links"), found)
-    return found.unionByName(verified(across(rows, rows.filter("true")).filter("src < dst"), low))
-
-
-def with_group(docs: DataFrame, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
-    """``row`` (a struct of the given columns, else all), ``key`` of its text, and ``group``, the same for near duplicates."""
+    # classes share no shingles, so a value tells its class
+    runs = sketches.groupBy("value").count().filter("count > 1").select("value")
+    ends = found.select(F.explode(F.array("src", "dst")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+    parts = connected_components(found).select(F.col("id").alias("key"), F.col("component").alias("part")).join(ends, "key")
+    rows = still_open(sketches.drop("bin").join(runs, "value", "left_semi").join(parts, "key", "left")
+                      .withColumns({"part": F.coalesce("part", "key"), "links": F.coalesce("links", F.lit(0))}))
+    discard(sketches)
+    near = verified(to_centres(rows), low)
+    rest = still_open(merged_parts(rows, near))
+    discard(rows)
+    left = low.join(rest.groupBy("key").agg(F.first("part").alias("part")), "key").groupBy("key", "part").agg(F.first("text").alias("text"))
+    last = verified(rare_pairs(left), low)
+    return found.unionByName(near).unionByName(last)
+
+
+def with_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``key`` of the text, and ``group``, the same for near duplicates, of each row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), F.md5(text).alias("key"), text.alias("text"))
-    groups = stored(connected_components(links(rows.select("key", "text"))).select(F.col("id").alias("key"), "component"))
-    return rows.drop("text").join(groups.hint("shuffle_hash"), "key", "left").select(
-        "row", "key", F.coalesce("component", "key").alias("group"))
+    rows = docs.select(F.col(id_col).alias("id"), F.md5(text).alias("key"), text.alias("text"))
+    groups = connected_components(links(rows.select("key", "text"))).select(F.col("id").alias("key"), F.col("component").alias("group"))
+    return stored(rows.drop("text").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each group: that of the smallest id, then of the smallest text key."""
-    best = F.struct(F.col(f"row.{id_col}").isNull(), F.col(f"row.{id_col}"), F.col("key"))
-    return with_group(docs, text_col).groupBy("group").agg(F.min_by("row", best).alias("row")).select("row.*")
+    """One row of each group: that of the smallest id, then of the smallest text key.
+
+    Ids decide before any text moves; the rows to drop are then taken out of the table.
+    """
+    rows = with_group(docs, id_col, text_col)
+    name = row_key(F.col("id"), F.col("key"))
+    best = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("best")).select("best.*")
+    dropped = stored(rows.groupBy(name.alias("_name")).agg(F.count("*").alias("n"))
+                     .join(best.select(name.alias("_name"), F.lit(True).alias("best")), "_name", "left").filter("best is null or n > 1"))
+    named = docs.select(F.struct(*docs.columns).alias("_row"), row_key(F.col(id_col), F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("_name"))
+    out = named.join(dropped, "_name", "left_anti")
+    repeated = dropped.filter("best")  # rows to keep that stand in the table several times
+    if not repeated.isEmpty():
+        out = out.unionByName(named.join(repeated, "_name", "left_semi").dropDuplicates(["_name"]))
+    return out.select("_row.*")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id of its group and the group's number of documents."""
-    docs = read(spark, tables_dir, "documents")
-    member = stored(with_group(docs, columns=["doc_id"]).select("row.doc_id", "group"))
-    groups = stored(member.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")))
-    return member.join(groups, "group").select("doc_id", "class_id", "class_size")
+    rows = with_group(read(spark, tables_dir, "documents"))
+    groups = stored(rows.groupBy("group").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")).withColumn("n", F.col("class_size")))
+    return spread_join(rows, groups, "group", "key", rows.count()).select(F.col("id").alias("doc_id"), "class_id", "class_size")
