@@ -2,10 +2,10 @@
 
 Each benchmark item is cut into windows of ten words (an item of fewer words is
 one window). Their hashes are the build side of a hash join that every word
-window of every document probes inside the scan stage; hits are then verified
-on the words themselves. Only hits are shuffled. The benchmark side is
+window of every document probes inside the scan stage. Documents with a hit are
+then read again and verified on the words themselves. The benchmark side is
 broadcast after its number of windows has been checked; above the bound, Spark
-joins by shuffle with the same result.
+shuffles the hashes and places of windows, never their words.
 
 Defined results: null texts have no words and no hits; items without words or
 id take no part; repeated documents get the same answer each.
@@ -62,22 +62,24 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
 def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents with hits: ``key`` (see ``row_key``), ``hits`` (start and length in words) and ``items``."""
     windows = benchmark_windows(benchmark)
-    lengths = [r[0] for r in windows.select("length").distinct().collect()]  # ten values at most
-    found = None
-    for length in sorted(lengths) or [WINDOW]:
-        side = (windows.filter(F.col("length") == length)
-                .select(_hash(F.col("words"), F.lit(0), length).alias("hash"), F.col("words").alias("wanted"), "items"))
-        each = (docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"),
-                            normal_words(F.col(text_col)).alias("_w"))
-                .select("key", "_w", F.posexplode("_w").alias("at", "_word"))
-                .filter(F.col("at") <= F.size("_w") - length)
-                .select("key", "at", "_w", _hash(F.col("_w"), F.col("at"), length).alias("hash")))
-        hits = (each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
-                .filter(F.slice("_w", F.col("at") + 1, length) == F.col("wanted"))
-                .select("key", F.struct("at", F.lit(length).alias("length")).alias("hit"), "items"))
-        found = hits if found is None else found.unionByName(hits)
-    return found.groupBy("key").agg(F.array_sort(F.collect_set("hit")).alias("hits"),
-                                    F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    lengths = sorted(r[0] for r in windows.select("length").distinct().collect()) or [WINDOW]  # ten values at most
+    words = F.col("words")
+    side = F.coalesce(*[F.when(F.col("length") == n, _hash(words, F.lit(0), n)) for n in lengths])
+    side = windows.select(side.alias("hash"), "length", words.alias("wanted"), "items")
+    name = row_key(F.col(id_col), F.col(text_col)).alias("key")
+    window = lambda n: F.when(F.col("at") <= F.size("_w") - n, _hash(F.col("_w"), F.col("at"), n))
+    each = (docs.select(name, normal_words(F.col(text_col)).alias("_w")).select("key", "_w", F.posexplode("_w").alias("at", "_word"))
+            .select("key", "at", F.explode(F.array(*map(window, lengths))).alias("hash")).filter("hash is not null"))
+    near = (each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
+            .groupBy("key").agg(F.collect_set(F.struct("at", "length", "wanted", "items")).alias("near")))
+    # only documents with a hit are read again for their words
+    found = (docs.select(name, F.col(text_col).alias("_text")).join(near, "key").dropDuplicates(["key"])
+             .select("key", "near", normal_words(F.col("_text")).alias("_w"))
+             .select("key", F.filter("near", lambda h: F.slice("_w", h["at"] + 1, h["length"]) == h["wanted"]).alias("near"))
+             .filter(F.size("near") > 0))
+    spot = lambda h: F.struct(h["at"].alias("at"), h["length"].alias("length"))
+    return found.select("key", F.array_sort(F.array_distinct(F.transform("near", spot))).alias("hits"),
+                        F.array_distinct(F.flatten(F.transform("near", lambda h: h["items"]))).alias("items"))
 
 
 def covered_words(hits: Column) -> Column:

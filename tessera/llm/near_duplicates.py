@@ -8,9 +8,9 @@ the shingles come in the same order.
 
 Sketches are sorted across the cluster, each followed by the text's other
 sketches, so similar texts become neighbours. A text is compared with the text
-before it and with the first one of its run, in every class; partitions of a
-range sort split any hot sketch. Then the texts of a run that are not connected
-yet are compared with its best linked one, such as the original of many copies.
+before it and with the first one of its run that are most alike; partitions of a
+range sort split any hot sketch. It is also compared with the most central text
+that shares a sketch with it, such as the original of many copies.
 
 What is still open after this is settled exactly: two texts that are similar must
 share one of their rarest shingles, among the first fifth of each. So only texts
@@ -136,7 +136,10 @@ def _sketch(keys: pa.Array, data: np.ndarray, offsets: np.ndarray, first: int, l
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by (bin, value, others, key)."""
+    """From rows sorted by (bin, value, others, key): each text with the one before it and with the first of its run.
+
+    ``head`` tells the two kinds apart; ``alike`` is the number of sketches that both texts have.
+    """
     before = None  # last row of the batch before, and the first row of its run
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -152,7 +155,8 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alike = ((others[a] == others[b]) & (others[a] > 0)).sum(1)
         filled = np.minimum((others[a] > 0).sum(1), (others[b] > 0).sum(1))
         good = alike >= np.minimum(2, filled)
-        yield pa.RecordBatch.from_arrays([key.take(pa.array(a[good])), key.take(pa.array(b[good]))], ["src", "dst"])
+        yield pa.RecordBatch.from_arrays([key.take(pa.array(a[good])), key.take(pa.array(b[good])), pa.array((np.arange(len(a)) >= len(row))[good]),
+                                          pa.array(alike[good].astype(np.int32))], ["src", "dst", "head", "alike"])
         before = table.take(pa.array([head[-1], len(runs) - 1]))
 
 
@@ -204,49 +208,29 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
 
 
-def verified(pairs: DataFrame, low: DataFrame) -> DataFrame:
-    """The pairs ``src``, ``dst`` whose texts are similar."""
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``src``, ``dst`` whose texts are similar; ``texts`` has one row for each key."""
     pairs = stored(pairs.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
-    ends = stored(pairs.select(F.explode(F.array("src", "dst")).alias("key")).groupBy("key").agg(F.count("*").alias("n")))
-    texts = stored(low.join(ends.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(ends, "key"))
-    side = lambda key, text: texts.select(F.col("key").alias(key), F.col("text").alias(text), "n")
+    ends = [stored(pairs.groupBy(F.col(end).alias("key")).agg(F.count("*").alias("n"))) for end in ("src", "dst")]
+    a, b = (texts.join(e, "key") for e in ends)
     n_pairs = pairs.count()
     # the original of many copies is one end of many pairs
-    both = spread_join(spread_join(pairs, side("src", "a"), "src", "dst", n_pairs), side("dst", "b"), "dst", "src", n_pairs)
+    both = spread_join(pairs, a.select(F.col("key").alias("src"), F.col("text").alias("a"), "n"), "src", "dst", n_pairs)
+    both = spread_join(both, b.select(F.col("key").alias("dst"), F.col("text").alias("b"), "n"), "dst", "src", n_pairs)
     out = stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src string, dst string"))
-    discard(pairs, ends, texts)
+    discard(pairs, *ends)
     return out
 
 
-def still_open(rows: DataFrame) -> DataFrame:
-    """Rows (value, key, part) of the runs whose texts are not all in one part."""
-    runs = rows.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-    return stored(rows.join(runs.select("value"), "value", "left_semi"))
-
-
 def to_centres(rows: DataFrame) -> DataFrame:
-    """Candidate pairs of each row and the best linked text of its run, if no links connect them yet."""
-    centres = stored(rows.groupBy("value").agg(F.max_by(F.struct("key", "others", "part"), F.struct("links", "part", "key")).alias("best"),
-                                               F.count("*").alias("n")))
+    """Each text with the most central one it shares a run with: that whose own runs are largest, as an original's are."""
+    centres = stored(rows.groupBy("value").agg(F.max_by(F.struct("key", "others", "weight"), F.struct("weight", "key")).alias("best"), F.first("n").alias("n")))
     place = [(f"substring(others, {2 * i + 1}, 2)", f"substring(best.others, {2 * i + 1}, 2)") for i in range(BINS)]
     alike = " + ".join(f"int({x} = {y} and {x} != X'0000')" for x, y in place)
     filled = [" + ".join(f"int({p[i]} != X'0000')" for p in place) for i in (0, 1)]
-    return (spread_join(rows, centres, "value", "key", rows.count())
-            .filter(f"part != best.part and {alike} >= least(2, {filled[0]}, {filled[1]})")
-            .select(F.col("key").alias("src"), F.col("best.key").alias("dst")))
-
-
-def merged_parts(rows: DataFrame, new: DataFrame) -> DataFrame:
-    """``rows`` with each part named after the best linked one that a new link leads to, if that is better than itself.
-
-    Rows of one name are connected, though connected rows may keep different names.
-    """
-    known = rows.select("key", F.struct("links", "part").alias("own")).distinct()
-    side = lambda end, name: known.select(F.col("key").alias(end), F.col("own").alias(name))
-    ends = new.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-    better = (ends.select("a", "b").unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("b > a")
-              .groupBy(F.col("a.part").alias("part")).agg(F.max("b").alias("better")))
-    return rows.join(better, "part", "left").withColumn("part", F.coalesce("better.part", "part")).drop("better")
+    return (spread_join(rows.drop("n"), centres, "value", "key", rows.count())
+            .filter(f"key != best.key and {alike} >= least(2, {filled[0]}, {filled[1]})")
+            .groupBy(F.col("key").alias("src")).agg(F.max_by("best.key", F.struct("best.weight", "best.key")).alias("dst")))
 
 
 def own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,21 +273,23 @@ def links(texts: DataFrame) -> DataFrame:
     """Verified pairs ``src``, ``dst`` that connect all similar texts, for (key, text) rows where key identifies the text."""
     low = texts.select("key", F.lower("text").alias("text"))
     sketches = stored(low.mapInArrow(sketch, "key string, bin int, value long, others binary").dropDuplicates(["key", "bin"]))
-    found = verified(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
-                     .mapInArrow(neighbours, "src string, dst string"), low)
+    beside = stored(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
+                    .mapInArrow(neighbours, "src string, dst string, head boolean, alike int")
+                    .groupBy("src", "head").agg(F.max_by("dst", F.struct("alike", "dst")).alias("dst")))
     # classes share no shingles, so a value tells its class
-    runs = sketches.groupBy("value").count().filter("count > 1").select("value")
-    ends = found.select(F.explode(F.array("src", "dst")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    parts = connected_components(found).select(F.col("id").alias("key"), F.col("component").alias("part")).join(ends, "key")
-    rows = still_open(sketches.drop("bin").join(runs, "value", "left_semi").join(parts, "key", "left")
-                      .withColumns({"part": F.coalesce("part", "key"), "links": F.coalesce("links", F.lit(0))}))
+    runs = stored(sketches.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"))
+    shared = stored(sketches.drop("bin").join(runs, "value"))
     discard(sketches)
-    near = verified(to_centres(rows), low)
-    rest = still_open(merged_parts(rows, near))
-    discard(rows)
-    left = low.join(rest.groupBy("key").agg(F.first("part").alias("part")), "key").groupBy("key", "part").agg(F.first("text").alias("text"))
-    last = verified(rare_pairs(left), low)
-    return found.unionByName(near).unionByName(last)
+    weights = stored(shared.groupBy("key").agg(F.sum("n").alias("weight")))
+    texts = stored(low.join(weights, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
+    found = verified(beside.select("src", "dst").unionByName(to_centres(shared.join(weights, "key"))), texts)
+    parts = stored(connected_components(found).select(F.col("id").alias("key"), F.col("component").alias("part")))
+    rows = shared.select("value", "key").join(parts, "key", "left").withColumn("part", F.coalesce("part", "key"))
+    mixed = rows.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("value")
+    left = stored(rows.join(mixed, "value", "left_semi").groupBy("key").agg(F.first("part").alias("part")))
+    last = verified(rare_pairs(texts.join(left, "key").select("key", "part", "text")), texts)
+    discard(beside, runs, shared, weights, parts, left, texts)
+    return found.unionByName(last)
 
 
 def with_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,12 +1,16 @@
-"""Toxicity: how much likelier a text's words are in toxic than in ordinary text.
+"""Toxicity: class-conditional Kneser-Ney models compare how likely toxic and ordinary texts use a word.
 
-Every word of the labelled texts is counted by class, and its value is how much
-higher the odds of a toxic text are where it occurs. Words of no labelled text
-are valued by their letters: one Kneser-Ney model is counted from toxic and one
-from ordinary documents, and a word gets the difference of its log likelihoods,
-divided by its length. The counts are joined to the words, so they may grow with
-the corpus. A few expressions make a long text toxic, so a document is described by its most
-telling words and its mean; a logistic curve turns these into a score.
+The words of the labelled texts are counted by class. A class's counts are
+discounted, and what this frees goes to a backoff that both classes share: in how
+many texts a word stands. So a rare expression weighs little until several toxic
+texts use it. Words that too few texts hold are valued by their letters: one
+Kneser-Ney letter model is counted from toxic and one from ordinary texts, and a
+word gets the difference of its log likelihoods, divided by its length. A few
+expressions make a long text toxic, so a document is described by its most telling
+words and its mean for each word; a logistic curve turns these into a score.
+
+The curve is fitted on labelled texts whose own words are taken out of the counts,
+as if they were new. Scores use all counts, so equal texts score equally.
 
 Defined results: null and empty texts have no words and score as texts without
 a toxic word; without labels of both classes every score is the share of toxic labels.
@@ -22,91 +26,122 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import kneser_ney
-from tessera.llm.common import read, stored
+from tessera.llm.common import discard, read, stored
 from tessera.llm.near_duplicates import word_ids
 from tessera.llm.repeated_text import buffers
 from tessera.session import bounded_broadcast
 
-#: The logistic curve is fitted on at most this many labelled documents.
+#: The logistic curve is fitted on about this many labelled documents, chosen by their ids.
 MAX_FIT_ROWS = 20_000
 MAX_BROADCAST_LABELS = 1_000_000
-#: A larger table of words is joined by a shuffle.
+#: Up to this many known words are sent to every task; Spark chooses how to join more.
 MAX_BROADCAST_WORDS = 1_000_000
+#: A word is known when it stands in this many toxic texts, or in this many texts of any class.
+TOXIC_TEXTS, ANY_TEXTS = 2, 5
 #: Shorter words count as if they had this many letters.
 LEAST_LETTERS = 4
-#: A word's share of toxic texts is drawn towards that of all texts, as if it stood in this many more.
-PRIOR_TEXTS = 2
+#: Letter values are summed in steps of one part in this many.
+SCALE = 1 << 20
 FEATURES = ["most", "second", "mean"]
 
 
 def document_words(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """One row for each different word of a text: ``row``, ``own``, ``word``, how often (``n``) and its ``letters``' value.
+    """One row for each different word of a text: how often it stands there (``n``) and its ``letters``' value.
 
-    ``texts`` has the columns row, own and text.
+    ``texts`` has the columns row, doc_id, own and text. A row without a word comes first for each text.
     """
 
+    whole = np.rint(ratio * SCALE).astype(np.int64)  # exact sums, so a word's value does not depend on what stands before it
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = buffers(batch.column(2))
-            for row, symbols, begin in kneser_ney.letters(batch.column(2)):
+            data, offsets = buffers(batch.column(3))
+            for row, symbols, begin in kneser_ney.letters(batch.column(3)):
                 text = np.ones(len(symbols), bool)
                 text[(begin[:, None] + np.arange(kneser_ney.ORDER - 1)).ravel()] = False
                 padded = np.zeros(len(symbols), np.uint8)
                 padded[text] = data[offsets[row]:offsets[row + len(begin)]]
                 start, words = word_ids(padded)
-                gaps = np.append(np.flatnonzero((symbols == 0) | (symbols == 28)), len(symbols))
+                symbols = np.append(symbols, 0)  # the last word ends with a blank too
+                gaps = np.flatnonzero((symbols == 0) | (symbols == 28))
                 end = gaps[np.searchsorted(gaps, start)]
-                sums = np.concatenate([[0], np.cumsum(ratio[kneser_ney.grams(symbols)], dtype=float), [0]])
-                sums[-1] = sums[-2]
-                value = (sums[end + 1] - sums[start]) / np.maximum(end + 1 - start, LEAST_LETTERS)
+                sums = np.concatenate([[0], np.cumsum(whole[kneser_ney.grams(symbols)])])
+                value = (sums[end + 1] - sums[start]) / (SCALE * np.maximum(end + 1 - start, LEAST_LETTERS))
                 doc = np.searchsorted(begin, start, "right") - 1
                 order = np.lexsort((words, doc))
                 words, doc, value = words[order], doc[order], value[order]
                 new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])])[:len(words)])
-                at = pa.array(doc[new] + row)
+                n = np.diff(np.append(new, len(words)))
+                none = np.arange(len(begin))
+                at = pa.array(np.concatenate([none, doc[new]]) + row)
+                with_none = lambda x: pa.array(np.concatenate([np.zeros(len(none), x.dtype), x]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(words[new].view(np.int64)),
-                     pa.array(np.diff(np.append(new, len(words)))), pa.array(value[new])], ["row", "own", "word", "n", "letters"])
+                    [*(c.take(at) for c in batch.columns[:3]), with_none(words[new].view(np.int64)), with_none(n), with_none(value[new])],
+                    ["row", "doc_id", "own", "word", "n", "letters"])
 
-    return texts.mapInArrow(run, "row long, own int, word long, n long, letters double")
+    return texts.mapInArrow(run, "row long, doc_id long, own int, word long, n long, letters double")
 
 
 def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (row, n, value) to the two highest values, the sum and the number of words of each row of a batch."""
+    """From (row, doc_id, own, n, value) to the two highest values, the sum and the number of words of each row of a batch."""
     for batch in batches:
-        row, n, value = (c.to_numpy() for c in batch.columns)
+        row, n, value = (batch.column(i).to_numpy() for i in (0, 3, 4))
+        if not len(row):
+            continue
+        value = np.where(n > 0, value, -np.inf)
         order = np.lexsort((-value, row))
         row, n, value = row[order], n[order], value[order]
-        first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])[:len(row)])
-        if not len(first):
-            continue
+        first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
         last = np.append(first[1:], len(row)) - 1
         follower = np.where(n[first] > 1, value[first], np.where(last > first, value[np.minimum(first + 1, last)], -np.inf))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            row[first], value[first], follower, np.add.reduceat(value * n, first), np.add.reduceat(n, first))],
-            ["row", "most", "second", "total", "n"])
-
-
-def word_features(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``row`` and ``FEATURES`` of every text with words, for (row, own, text) rows; ``own`` is the label learnt from, or null.
-
-    A text's own label does not count for its words, so texts that were learnt from are measured as new ones are.
-    """
-    words = document_words(texts, ratio)
-    labelled = texts.filter("own is not null")
-    counts = document_words(labelled, ratio).groupBy("word").agg(F.sum("own").alias("toxic"), F.count("*").alias("texts"))
-    seen = bounded_broadcast(stored(counts), MAX_BROADCAST_WORDS)
-    share = labelled.agg(F.avg("own")).first()[0] or 0.0
-    share = min(max(share, 1e-6), 1 - 1e-6)
-    toxic = F.col("toxic") - F.coalesce("own", F.lit(0))
-    others = F.col("texts") - F.col("own").isNotNull().cast("int")
-    odds = F.log((toxic + PRIOR_TEXTS * share) / (others - toxic + PRIOR_TEXTS * (1 - share))) - float(np.log(share / (1 - share)))
-    value = F.when(others > 0, odds).otherwise(F.col("letters"))
-    parts = words.join(seen, "word", "left").select("row", "n", value.alias("value")).mapInArrow(
-        strongest, "row long, most double, second double, total double, n long")
-    top = F.sort_array(F.flatten(F.collect_list(F.array("most", "second"))), asc=False)
-    return (parts.groupBy("row").agg(top.alias("top"), (F.sum("total") / F.sum("n")).alias("mean"))
-            .select("row", F.col("top")[0].alias("most"), F.when(F.col("top")[1] > float("-inf"), F.col("top")[1]).otherwise(0.0).alias("second"), "mean"))
+        total = np.add.reduceat(np.where(n > 0, value, 0) * n, first)
+        ids = [batch.column(i).take(pa.array(order[first])) for i in range(3)]
+        yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, (value[first], follower, total, np.add.reduceat(n, first)))],
+                                         ["row", "doc_id", "own", "most", "second", "total", "n"])
+
+
+class WordModel:
+    """Counts of words in toxic and ordinary texts, and how telling they make a word."""
+
+    def __init__(self, labelled: DataFrame, ratio: np.ndarray):
+        self.ratio = ratio
+        toxic = F.col("own") == 1
+        counts = stored(document_words(labelled, ratio).filter("n > 0").groupBy("word").agg(
+            F.sum(F.when(toxic, F.col("n")).otherwise(0)).alias("toxic"), F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("plain"),
+            F.count("*").alias("texts"), F.count_if(toxic).alias("toxic_texts")))
+        sums = [F.sum("texts").alias("texts")]
+        for c in ("toxic", "plain"):
+            sums += [F.sum(c).alias(c), *(F.count_if(F.col(c) == k).alias(f"{c}_{k}") for k in (1, 2, 3, 4)), F.count_if(F.col(c) > 0).alias(f"{c}_kinds"),
+                     F.count_if(F.col(c) > 2).alias(f"{c}_more")]
+        self.sums = {k: v or 0 for k, v in counts.agg(*sums).first().asDict().items()}
+        known = stored(counts.filter((F.col("toxic_texts") >= TOXIC_TEXTS) | (F.col("texts") >= ANY_TEXTS)).drop("toxic_texts"))
+        discard(counts)
+        self.known = bounded_broadcast(known, MAX_BROADCAST_WORDS)
+
+    def probability(self, c: str, count: Column, shared: Column) -> Column:
+        """Interpolated modified Kneser-Ney estimate of a word in class ``c``."""
+        n = [max(1, self.sums[f"{c}_{k}"]) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.9 * k) for k in (1, 2, 3)]
+        freed = off[0] * self.sums[f"{c}_1"] + off[1] * self.sums[f"{c}_2"] + off[2] * self.sums[f"{c}_more"]
+        discount = F.when(count >= 3, off[2]).when(count == 2, off[1]).when(count == 1, off[0]).otherwise(0.0)
+        return (count - discount + freed * shared) / max(1, self.sums[c])
+
+    def features(self, texts: DataFrame, as_new: bool) -> DataFrame:
+        """``row``, ``doc_id``, ``own`` and ``FEATURES`` of every text; ``as_new`` takes its own words out of the counts."""
+        own = lambda label: F.when(F.col("own") == label, F.col("n")).otherwise(0) if as_new else F.lit(0)
+        texts_left = F.col("texts") - (1 if as_new else 0)
+        shared = texts_left / float(max(1, self.sums["texts"]))
+        ratio = F.log(self.probability("toxic", F.col("toxic") - own(1), shared) / self.probability("plain", F.col("plain") - own(0), shared))
+        value = F.when(texts_left > 0, ratio).otherwise(F.col("letters"))
+        words = document_words(texts, self.ratio).join(self.known, "word", "left")
+        parts = words.select("row", "doc_id", "own", "n", value.alias("value")).mapInArrow(
+            strongest, "row long, doc_id long, own int, most double, second double, total double, n long")
+        top = F.sort_array(F.flatten(F.collect_list(F.array("most", "second"))), asc=False)
+        finite = lambda c: F.when(c > float("-inf"), c).otherwise(0.0)
+        return (parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("own").alias("own"), top.alias("top"),
+                                         F.coalesce(F.try_divide(F.sum("total"), F.sum("n")), F.lit(0.0)).alias("mean"))
+                .select("row", "doc_id", "own", finite(F.col("top")[0]).alias("most"), finite(F.col("top")[1]).alias("second"), "mean"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, float]:
@@ -123,23 +158,25 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.n
 
 
 def score(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
-    """Add ``score`` to (doc_id, text) rows, learning from the (doc_id, toxic) labels of rows where ``learn`` holds."""
+    """``doc_id``, ``FEATURES`` and ``score`` of (doc_id, text) rows, learning from the (doc_id, toxic) labels of rows where ``learn`` holds."""
     known = bounded_broadcast(labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label")),
                               MAX_BROADCAST_LABELS)
-    rows = stored(docs.select("doc_id", F.lower("text").alias("text"), learn.alias("learn")).join(known, "doc_id", "left").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.when(F.col("learn"), F.col("label")).cast("int").alias("own"), "text"))
-    counts = kneser_ney.count_grams(rows.filter("own is not null").select("own", "text"))
+    text = F.lower(F.coalesce("text", F.lit(""))).alias("text")
+    labelled = (docs.filter(learn).join(known, "doc_id")
+                .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("label").cast("int").alias("own"), text))
+    counts = kneser_ney.count_grams(labelled.select("own", "text"))
     empty = np.zeros(kneser_ney.SYMBOLS ** kneser_ney.ORDER)
     toxic, plain = counts.get(1, empty), counts.get(0, empty)
-    model = lambda own: kneser_ney.log_probabilities(own, toxic + plain)
-    features = word_features(rows.select("row", "own", "text"), model(toxic) - model(plain))
-    measured = stored(rows.select("row", "doc_id", "own").join(features, "row", "left").select(
-        "doc_id", "own", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in FEATURES]))
-    sample = (measured.filter("own is not null").select(F.col("own").alias("label"), *FEATURES)
-              .orderBy(F.xxhash64("doc_id")).limit(MAX_FIT_ROWS).toArrow())
-    y = sample.column("label").to_numpy().astype(float)
-    if len(set(y.tolist())) < 2:
-        return measured.withColumn("score", F.lit(float(y.mean()) if len(y) else 0.0))
+    letters = lambda own: kneser_ney.log_probabilities(own, toxic + plain)
+    model = WordModel(labelled, letters(toxic) - letters(plain))
+    n_labels, n_toxic = labelled.agg(F.count("*"), F.sum("own")).first()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.lit(None).cast("int").alias("own"), text)
+    measured = model.features(rows, as_new=False).drop("row", "own")
+    if not n_labels or n_toxic in (0, n_labels):
+        return measured.withColumn("score", F.lit(n_toxic / n_labels if n_labels else 0.0))
+    some = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, MAX_FIT_ROWS / n_labels))
+    sample = model.features(labelled.filter(some), as_new=True).select("own", *FEATURES).toArrow()
+    y = sample.column("own").to_numpy().astype(float)
     weights, intercept = fit_logistic(np.column_stack([sample.column(c).to_numpy() for c in FEATURES]), y)
     total = sum((F.col(c) * float(w) for c, w in zip(FEATURES, weights)), F.lit(intercept))
     return measured.withColumn("score", 1 / (1 + F.exp(-total)))

@@ -58,3 +58,21 @@ def test_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     empty = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.remove_contaminated(docs, empty).count() == 1
+
+
+def test_long_texts_without_a_broadcast(spark, monkeypatch):
+    # made up for the test
+    item = " ".join(f"item{i}" for i in range(12))
+    long = " ".join(f"w{i % 700}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, f"{long} {item} {long}"), (1, f"{long} {item} {long}"), (2, long), (3, "Short one!")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", item), ("b", "short ONE")], "item_id string, text string")
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 0)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        hits = decontaminate.find_hits(docs, benchmark).collect()
+        kept = decontaminate.remove_contaminated(docs, benchmark).collect()
+    finally:
+        spark.conf.unset(threshold)
+    assert sorted((len(h["hits"]), h["items"]) for h in hits) == [(1, ["b"]), (3, ["a"])]
+    assert [r["doc_id"] for r in kept] == [2]

@@ -68,6 +68,25 @@ def test_toxic_expressions_are_found(spark, scratch):
     assert [r["predicted"] for r in got if r["doc_id"] in (400, 401)] == [0, 0]
 
 
+def test_equal_texts_score_equally_and_probabilities_sum_to_one(spark, monkeypatch):
+    # made up for the test: one text under both labels and without any
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(["one", "two", "three", "vile", "grim", "calm"], 12)) for _ in range(60)]
+    same = "vile words among calm ones"
+    rows = [(i, t) for i, t in enumerate(texts + [same] * 3)]
+    labels = spark.createDataFrame([(i, i % 3 // 2) for i in range(62)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in toxicity.score(docs, labels, F.lit(True)).collect()}
+    assert got[60] == got[61] == got[62]
+    monkeypatch.setattr(toxicity, "TOXIC_TEXTS", 1)
+    monkeypatch.setattr(toxicity, "ANY_TEXTS", 1)
+    labelled = docs.join(labels, "doc_id").select(F.col("doc_id").alias("row"), "doc_id", F.col("toxic").alias("own"), "text")
+    model = toxicity.WordModel(labelled, np.zeros(kneser_ney.SYMBOLS ** kneser_ney.ORDER))
+    shared = F.col("texts") / model.sums["texts"]
+    for c in ("toxic", "plain"):
+        assert abs(model.known.agg(F.sum(model.probability(c, F.col(c), shared))).first()[0] - 1) < 1e-9
+
+
 def test_held_out_toxic_documents_are_found(spark):
     tables = f"{data_root()}/sf0.1"
     out = toxicity.score_documents(spark, tables).filter("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
