@@ -243,11 +243,12 @@ def own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], ["key", "part", "shingles"])
 
 
-def rare_pairs(texts: DataFrame) -> DataFrame:
-    """All candidate pairs of different parts, for (key, part, lower-case text) rows.
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The first shingles of each text from rare to common, for (key, part, lower-case text) rows.
 
-    Shingles are taken from rare to common. If a pair is similar, the first one
-    both share leaves enough shingles behind it in either text. Shingles of one part only pair nobody and need no row.
+    If a pair is similar, the first one both share leaves enough shingles behind it
+    in either text (``left``). Shingles of one part only pair nobody and need no row.
+    ``shared`` is the share of a text's shingles that other parts have too.
     """
     sets = stored(texts.mapInArrow(own_shingles, "key string, part string, shingles array<long>"))
     each = sets.select(F.xxhash64("key").alias("text"), F.xxhash64("part").alias("part"), F.explode("shingles").alias("shingle"))
@@ -260,15 +261,50 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     first = F.floor((1 - SIMILARITY) * size).cast("int") + 2 - rare  # one more, against rounding
     rows = stored(sets.select("key", "part", "shingles", F.xxhash64("key").alias("text")).join(common, "text").filter(first > 0)
                   .select("key", "part", size.alias("size"), rare.alias("rare"), F.posexplode(F.slice("common", 1, first)).alias("at", "_c"))
-                  .select("key", "part", "size", F.col("_c.shingle").alias("shingle"), (F.col("size") - F.col("rare") - F.col("at")).alias("left")))
-    a, b = rows.alias("a"), rows.alias("b")
-    enough = f"least(a.left, b.left) * {1 + SIMILARITY} >= {SIMILARITY} * (a.size + b.size) - 0.001"
-    pairs = stored(a.join(b, F.expr(f"a.shingle = b.shingle and a.key < b.key and a.part != b.part and {enough}"))
+                  .select("key", "part", "size", F.col("_c.shingle").alias("shingle"), (F.col("size") - F.col("rare") - F.col("at")).alias("left"),
+                          (1 - F.col("rare") / F.col("size")).alias("shared")))
+    discard(sets, shared)
+    return rows
+
+
+def enough(a: str, b: str) -> str:
+    """Whether two rows of one shingle can belong to similar texts."""
+    return f"least({a}.left, {b}.left) * {1 + SIMILARITY} >= {SIMILARITY} * ({a}.size + {b}.size) - 0.001"
+
+
+def to_originals(rows: DataFrame) -> DataFrame:
+    """Each text with one text of another part that it shares a rare shingle with: that with the fewest shingles of its own.
+
+    An original has none, while each of its copies has those of its changes.
+    """
+    best = F.max_by(F.struct("key", "part", "size", "left", "shared"), F.struct("shared", "key")).alias("best")
+    originals = stored(rows.groupBy("shingle").agg(best, F.count("*").alias("n")))
+    pairs = stored(spread_join(rows.withColumn("own", F.struct("size", "left")), originals, "shingle", "key", rows.count())
+                   .filter(f"part != best.part and {enough('own', 'best')}")
+                   .groupBy(F.col("key").alias("src")).agg(F.max_by("best.key", F.struct("best.shared", "best.key")).alias("dst")))
+    discard(originals)
+    return pairs
+
+
+def rare_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of texts of different parts that can be similar, for rows of ``rare_shingles``."""
+    mixed = rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("shingle")
+    rows = stored(rows.join(mixed, "shingle", "left_semi"))
+    pairs = stored(rows.alias("a").join(rows.alias("b"), F.expr(f"a.shingle = b.shingle and a.key < b.key and a.part != b.part and {enough('a', 'b')}"))
                    .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")).distinct())
-    discard(sets, shared, rows)
+    discard(rows)
     return pairs
 
 
+def merged(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with one name for all parts that the links ``found`` connect."""
+    part = rows.select("key", "part").distinct()
+    ends = (found.join(part.toDF("src", "a"), "src").join(part.toDF("dst", "b"), "dst").filter("a != b")
+            .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    names = connected_components(stored(ends)).select(F.col("id").alias("part"), "component")
+    return stored(rows.join(names, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component"))
+
+
 def links(texts: DataFrame) -> DataFrame:
     """Verified pairs ``src``, ``dst`` that connect all similar texts, for (key, text) rows where key identifies the text."""
     low = texts.select("key", F.lower("text").alias("text"))
@@ -287,9 +323,11 @@ def links(texts: DataFrame) -> DataFrame:
     rows = shared.select("value", "key").join(parts, "key", "left").withColumn("part", F.coalesce("part", "key"))
     mixed = rows.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("value")
     left = stored(rows.join(mixed, "value", "left_semi").groupBy("key").agg(F.first("part").alias("part")))
-    last = verified(rare_pairs(texts.join(left, "key").select("key", "part", "text")), texts)
-    discard(beside, runs, shared, weights, parts, left, texts)
-    return found.unionByName(last)
+    rare = rare_shingles(texts.join(left, "key").select("key", "part", "text"))
+    near = verified(to_originals(rare), texts)
+    last = verified(rare_pairs(merged(rare, near)), texts)
+    discard(beside, runs, shared, weights, parts, left, rare, texts)
+    return found.unionByName(near).unionByName(last)
 
 
 def with_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
