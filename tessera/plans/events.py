@@ -10,7 +10,11 @@ from tessera.sources.tables import read_table
 
 
 def event_props_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The integer field ``k`` of every event's properties and the minified properties."""
+    """The integer field ``k`` of every event's properties and the minified properties.
+
+    A repeated key is valid JSON, so the session is told to parse it; its last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ev = read_table(spark, tables_dir, "events")
     return ev.select("event_id", json_int_field(F.col("props"), "k").alias("k"),
                      json_minify(F.col("props")).alias("props_min"))

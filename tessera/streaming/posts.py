@@ -12,9 +12,9 @@ by the batch id, so a replayed batch overwrites itself (exactly once):
 * ``second_counts``  - occurrences per (event-time second, tag) in the batch.
 
 Sliding 300-second windows every second are then derived from the
-per-second counts: each (second, tag) count lands in the 300 windows that
-contain that second, and the windows are summed. A late post only adds a
-per-second row, so it is counted in every window it belongs to however late
+per-second counts by a sweep over the seconds at which a tag's count changes:
+each count is added at its first window and taken away after its last. A late
+post only adds a per-second row, so it is counted in every window it belongs to however late
 it arrives, and no window state has to be held open for it.
 """
 
@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k_per_group
@@ -69,19 +69,35 @@ def second_counts(tags: DataFrame) -> DataFrame:
 def sliding_counts(per_second: DataFrame, length: int = 300, slide: int = 1) -> DataFrame:
     """Counts per window ``[start, start + length)`` for every start that is a multiple of ``slide``.
 
-    Each (second, tag) row is spread to the starts of the windows containing
-    that second; summing gives the window counts. Only windows with a
-    positive count appear.
+    Each count of a second and tag is added at the first window that holds the
+    second and taken away after the last one, so it is shuffled as two rows. Time
+    is cut into blocks as long as a window, and a tag is swept in each block on its
+    own: what leaves in a block without having come in it was there from its start.
+    Only windows with a positive count appear.
     """
-    totals = per_second.groupBy("second", "tag").agg(F.sum("n").alias("n"))
-    first = F.col("second") - F.pmod(F.col("second"), F.lit(slide)) - F.lit(length - slide)
-    last = F.col("second") - F.pmod(F.col("second"), F.lit(slide))
-    starts = F.sequence(first, last, F.lit(slide))
-    spread = totals.select(F.explode(starts).alias("start"), "tag", "n")
-    return (spread.groupBy("start", "tag").agg(F.sum("n").alias("tag_count"))
+    span = -(-length // slide) * slide
+    second = F.col("second")
+    first = second - length + slide - F.pmod(second - length, F.lit(slide))
+    end = second - F.pmod(second, F.lit(slide)) + slide
+    block = lambda at: at - F.pmod(at, F.lit(span))
+    stays = block(first) != block(end)
+    change = lambda at, n, carried: F.struct(block(at).alias("block"), at.alias("at"), n.alias("change"), carried.alias("carried"))
+    zero = F.lit(0).cast("bigint")
+    changes = (per_second.where(first < end)
+               .select("tag", F.explode(F.array(change(first, F.col("n"), zero), change(end, -F.col("n"), F.when(stays, F.col("n")).otherwise(zero)))).alias("c"))
+               .groupBy("tag", "c.block", "c.at").agg(F.sum("c.change").alias("change"), F.sum("c.carried").alias("carried")))
+    whole = Window.partitionBy("tag", "block")
+    sweep = whole.orderBy("at")
+    swept = changes.select(
+        "tag", "block", "at", F.sum("carried").over(whole).alias("base"), F.sum("change").over(sweep).alias("change"),
+        F.lead("at").over(sweep).alias("next"), F.row_number().over(sweep).alias("place"))
+    run = lambda start, stop, n: F.struct(start.alias("start"), stop.alias("stop"), n.alias("tag_count"))
+    runs = F.array(run(F.col("at"), F.coalesce("next", F.col("block") + span), F.col("base") + F.col("change")),
+                   run(F.col("block"), F.when(F.col("place") == 1, F.col("at")).otherwise(F.col("block")), F.col("base")))
+    return (swept.select("tag", F.explode(runs).alias("r")).where("r.tag_count > 0 and r.start < r.stop")
+            .select("tag", "r.tag_count", F.explode(F.sequence("r.start", F.col("r.stop") - slide, F.lit(slide).cast("bigint"))).alias("start"))
             .select(F.timestamp_seconds("start").alias("window_start"),
-                    F.timestamp_seconds(F.col("start") + length).alias("window_end"), "tag",
-                    F.col("tag_count").cast("bigint").alias("tag_count")))
+                    F.timestamp_seconds(F.col("start") + length).alias("window_end"), "tag", "tag_count"))
 
 
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:

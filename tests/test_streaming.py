@@ -1,5 +1,7 @@
 """Post stream: reference SQL for every query, and exactly-once results across a stop and restart."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,18 @@ def test_hashtag_rules(spark):
         "created_at", F.to_timestamp("created_at"))
     got = [(r["position"], r["tag"]) for r in posts.hashtags(df).orderBy("position").collect()]
     assert got == [(1, "#Lumen,"), (2, "#lumen"), (4, "#"), (6, "#")]
+
+
+@pytest.mark.parametrize("length,slide", [(5, 1), (6, 2), (7, 3), (2, 5), (1, 1)])
+def test_sliding_counts_equal_a_count_of_every_window(spark, length, slide):
+    rng = random.Random(length)
+    rows = [(rng.randrange(-12, 40), rng.choice("ab"), rng.randrange(1, 4)) for _ in range(40)] + [(90, "b", 1)]
+    want = {}
+    for second, tag, n in rows:
+        for start in range(-60, 120):
+            if start % slide == 0 and start <= second < start + length:
+                want[start, tag] = want.get((start, tag), 0) + n
+    out = posts.sliding_counts(spark.createDataFrame(rows, "second long, tag string, n long"), length, slide)
+    got = out.select(F.unix_seconds("window_start").alias("start"), F.unix_seconds("window_end").alias("stop"), "tag", "tag_count").collect()
+    assert all(r["stop"] == r["start"] + length for r in got)
+    assert len(got) == len(want) and {(r["start"], r["tag"]): r["tag_count"] for r in got} == want

@@ -61,3 +61,10 @@ def test_json_with_text_after_the_value_does_not_parse(spark):
     df = spark.createDataFrame([(b,) for b in bad] + [(' {"k": 1} ',)], "props string")
     got = df.select(json_int_field(df.props, "k"), json_minify(df.props)).collect()
     assert [tuple(r) for r in got] == [(None, None)] * len(bad) + [(1, '{"k":1}')]
+
+
+def test_properties_with_a_repeated_key_parse(spark, scratch):
+    # made-up properties for the test
+    spark.createDataFrame([(1, '{"k": 1, "k": 2}'), (2, '{"k": 1, "k"}')], "event_id long, props string").write.parquet(f"{scratch}/events.parquet")
+    got = {r["event_id"]: (r["k"], r["props_min"]) for r in events.event_props_extract(spark, scratch).collect()}
+    assert got == {1: (2, '{"k":1,"k":2}'), 2: (None, None)}
