@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, row_key
+from tessera.llm.common import read, row_key, stored
 from tessera.session import bounded_broadcast
 
 WINDOW = 10
@@ -70,12 +70,13 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     window = lambda n: F.when(F.col("at") <= F.size("_w") - n, _hash(F.col("_w"), F.col("at"), n))
     each = (docs.select(name, normal_words(F.col(text_col)).alias("_w")).select("key", "_w", F.posexplode("_w").alias("at", "_word"))
             .select("key", "at", F.explode(F.array(*map(window, lengths))).alias("hash")).filter("hash is not null"))
-    near = (each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
-            .groupBy("key").agg(F.collect_set(F.struct("at", "length", "wanted", "items")).alias("near")))
-    # only documents with a hit are read again for their words
+    near = stored(each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
+                  .groupBy("key").agg(F.collect_set(F.struct("at", "length", "wanted", "items")).alias("near")))
+    # Only documents with a hit are read again for their words. Stored, the hits have a known size,
+    # so Spark sends few of them to the texts. The words are a lambda's argument to be split once for all hits.
+    right = lambda w: F.filter("near", lambda h: F.slice(w, h["at"] + 1, h["length"]) == h["wanted"])
     found = (docs.select(name, F.col(text_col).alias("_text")).join(near, "key").dropDuplicates(["key"])
-             .select("key", "near", normal_words(F.col("_text")).alias("_w"))
-             .select("key", F.filter("near", lambda h: F.slice("_w", h["at"] + 1, h["length"]) == h["wanted"]).alias("near"))
+             .select("key", F.transform(F.array(normal_words(F.col("_text"))), right)[0].alias("near"))
              .filter(F.size("near") > 0))
     spot = lambda h: F.struct(h["at"].alias("at"), h["length"].alias("length"))
     return found.select("key", F.array_sort(F.array_distinct(F.transform("near", spot))).alias("hits"),
