@@ -73,7 +73,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     near = stored(each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
                   .groupBy("key").agg(F.collect_set(F.struct("at", "length", "wanted", "items")).alias("near")))
     # Only documents with a hit are read again for their words. Stored, the hits have a known size,
-    # so Spark sends few of them to the texts. The words are a lambda's argument to be split once for all hits.
+    # so Spark can send few of them to the texts. The words are a lambda's argument to be split once for all hits.
     right = lambda w: F.filter("near", lambda h: F.slice(w, h["at"] + 1, h["length"]) == h["wanted"])
     found = (docs.select(name, F.col(text_col).alias("_text")).join(near, "key").dropDuplicates(["key"])
              .select("key", F.transform(F.array(normal_words(F.col("_text"))), right)[0].alias("near"))
