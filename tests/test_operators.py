@@ -1,6 +1,7 @@
 """Generic operators on small inputs with known answers, including odd rows."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from tessera.functions import numeric, strings
 from tessera.functions.json import json_field, json_minify
 from tessera.operators import aggregates, graph, ml, relational, udfs
 from tessera.sources import files
+from tests import graph_reference
 
 
 @pytest.fixture
@@ -147,43 +149,55 @@ def test_arrays(spark):
     assert rows[1][0] == 0.0 and rows[1][1] is None and rows[1][3] == 0
 
 
-SEVEN_AGES = [(1, 18), (2, 17), (3, 15), (4, 12), (5, 15), (6, 10), (7, 854)]
-SEVEN_EDGES = [(1, 2, 5), (1, 3, 1), (3, 2, 5), (2, 4, 12), (4, 5, 4), (5, 6, 2), (6, 7, 2), (7, 4, 5), (6, 4, 4)]
+def small_graph():
+    """Ages of 16 vertices in two separate halves, and random weighted edges inside each half."""
+    rng = random.Random(11)
+    ages = {v: rng.randrange(5, 90) for v in range(16)}
+    pairs = {(a, b) for half in (range(8), range(8, 16)) for a in half for b in half if a != b and rng.random() < 0.22}
+    return ages, {pair: rng.randrange(1, 10) for pair in sorted(pairs)}
 
 
 @pytest.fixture
-def seven(spark):
-    v = spark.createDataFrame(SEVEN_AGES, "id long, age int")
-    e = spark.createDataFrame(SEVEN_EDGES, "src long, dst long, weight long")
+def people(spark):
+    ages, weights = small_graph()
+    v = spark.createDataFrame(list(ages.items()), "id long, age int")
+    e = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src long, dst long, weight long")
     return v, e
 
 
-def test_seven_vertex_graph(spark, seven):
-    v, e = seven
+def test_graph_operators_match_plain_python(people):
+    v, e = people
+    ages, weights = small_graph()
+    edges = list(weights)
+    ids = graph_reference.vertices(edges)
     deg = {r["id"]: (r["in_degree"], r["out_degree"]) for r in graph.degrees(e.drop("weight")).collect()}
-    assert deg == {1: (0, 2), 2: (2, 1), 3: (1, 1), 4: (3, 1), 5: (1, 1), 6: (1, 2), 7: (1, 1)}
-    reached, _ = graph.bfs_levels(e, 1, 10)
-    assert {r["id"]: r["hops"] for r in reached.collect()} == {1: 0, 2: 1, 3: 1, 4: 2, 5: 3, 6: 4, 7: 5}
-    assert {r["component"] for r in graph.connected_components(e).collect()} == {1}
-    scc = {r["id"]: r["component"] for r in graph.strong_components(e).collect()}
-    assert scc == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4}
-    tri = {r["id"]: r["triangles"] for r in graph.triangle_counts(e).collect()}
-    assert tri == {1: 1, 2: 1, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1}
+    assert deg == {x: (sum(b == x for _, b in edges), sum(a == x for a, _ in edges)) for x in ids}
+    start = edges[0][0]
+    reached, _ = graph.bfs_levels(e, start, 10)
+    assert {r["id"]: r["hops"] for r in reached.collect()} == graph_reference.bfs(edges, start, 10)
+    assert {r["id"]: r["component"] for r in graph.connected_components(e).collect()} == graph_reference.weak_components(edges)
+    assert {r["id"]: r["component"] for r in graph.strong_components(e).collect()} == graph_reference.strong_components(edges)
+    near = {x: {b if a == x else a for a, b in edges if x in (a, b)} for x in ids}
+    want = {x: sum(len(near[x] & near[y]) for y in near[x]) // 2 for x in ids}
+    found = {r["id"]: r["triangles"] for r in graph.triangle_counts(e).collect()}
+    assert any(want.values()) and {x: found.get(x, 0) for x in ids} == want
     oldest = {r["id"]: r["max_age"] for r in graph.neighbour_aggregate(v, e, "age", "max", "dst").collect()}
-    assert oldest == {2: 18, 3: 18, 4: 854, 5: 12, 6: 15, 7: 10}
+    assert oldest == {x: max(ages[a] for a, b in edges if b == x) for x in {b for _, b in edges}}
     youngest = {r["id"]: r["min_age"] for r in graph.neighbour_aggregate(v, e, "age", "min", "src").collect()}
-    assert youngest == {1: 15, 2: 12, 3: 17, 4: 15, 5: 10, 6: 12, 7: 12}
-    assert graph.subgraph_edges(v, e, F.col("weight") > 4)[1].count() == 4
-    kept_v, kept_e = graph.subgraph_vertices(v, e, F.col("age") >= 18)
-    assert sorted(r["id"] for r in kept_v.collect()) == [1, 7] and kept_e.count() == 0
-    trip = graph.graph_triplets(v, e).where("src = 7").first()
-    assert (trip["src_age"], trip["dst_age"]) == (854, 12)
-
-
-def test_graph_build_fills_defaults(spark, seven):
-    v, e = seven
+    assert youngest == {x: min(ages[b] for a, b in edges if a == x) for x in {a for a, _ in edges}}
+    assert graph.subgraph_edges(v, e, F.col("weight") > 4)[1].count() == sum(w > 4 for w in weights.values())
+    kept_v, kept_e = graph.subgraph_vertices(v, e, F.col("age") >= 30)
+    assert {r["id"] for r in kept_v.collect()} == {x for x, age in ages.items() if age >= 30}
+    assert kept_e.count() == sum(ages[a] >= 30 and ages[b] >= 30 for a, b in edges)
+    triplets = {(r["src"], r["dst"]): (r["src_age"], r["dst_age"]) for r in graph.graph_triplets(v, e).collect()}
+    assert triplets == {(a, b): (ages[a], ages[b]) for a, b in edges}
+
+
+def test_graph_build_fills_defaults(people):
+    v, e = people
+    ids = graph_reference.vertices(small_graph()[1])
     full, _ = graph.graph_build(v.where("id <= 3"), e, {"age": 0})
-    assert full.count() == 7 and full.where("age = 0").count() == 4
+    assert full.count() == len(ids | {0, 1, 2, 3}) and full.where("age = 0").count() == len(ids - {0, 1, 2, 3})
 
 
 def test_regression_through_origin_and_with_intercept(spark):
