@@ -149,6 +149,25 @@ def tree_summary(model, features: Sequence[str], spark) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, num_nodes int, depth int")
 
 
+def tree_rules(model, features: Sequence[str], folder: str, spark) -> list[tuple[list[tuple[str, str, float]], int]]:
+    """The tests (feature, ``<=`` or ``>``, threshold) from the root to each leaf, and the leaf's class.
+
+    Read from the node table that the model saves to ``folder``; its size is bounded by the tree's depth.
+    """
+    model.write().overwrite().save(folder)
+    nodes = {n["id"]: n for n in spark.read.parquet(f"{folder}/data").select("id", "prediction", "leftChild", "rightChild", "split").collect()}
+    rules, open_nodes = [], [(0, [])]
+    while open_nodes:
+        at, tests = open_nodes.pop()
+        node = nodes[at]
+        if node["leftChild"] < 0:
+            rules.append((tests, int(node["prediction"])))
+            continue
+        name, cut = features[node["split"]["featureIndex"]], float(node["split"]["leftCategoriesOrThreshold"][0])
+        open_nodes += [(node["rightChild"], [*tests, (name, ">", cut)]), (node["leftChild"], [*tests, (name, "<=", cut)])]
+    return rules
+
+
 def classification_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Accuracy and class-weighted precision, recall and F1 from one confusion-count aggregate."""
     cm = scored.groupBy(F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p")) \
@@ -278,14 +297,15 @@ def _assign(key: str, point_cols: Sequence[str], centres):
 
 
 def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter: int = 10, starts: int = 10,
-           seed: int = SEED, polish_rounds: int = 200,
+           seed: int = SEED, polish_rounds: int = 1000,
            parallel_starts: int = 4) -> tuple[DataFrame, list[list[float]], float]:
     """Best of ``starts`` seeded random-start k-means runs (lowest sum of squared distances).
 
     The starts are independent ``pyspark.ml`` jobs and run concurrently. The
     winning run is then polished with Lloyd rounds until no point changes
-    cluster (``polish_rounds`` at most), so every point is nearest to its own centre and every centre is
-    the mean of its points. In each round every partition assigns its points
+    cluster, so every point is nearest to its own centre and every centre is the mean of its points;
+    a run that takes over ``polish_rounds`` fails. A cluster that ends up empty starts again at the point
+    farthest from its centre; with fewer different points than ``k`` there are fewer clusters. In each round every partition assigns its points
     with numpy and emits only ``k`` partial sums, which Spark adds up per
     cluster; only ``k`` centres ever reach the driver. Returns
     ``(assigned, centres, cost)``; ``assigned`` has ``key``, ``cluster`` and ``distance``.
@@ -298,6 +318,7 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
         data.unpersist()
     best = min(range(len(runs)), key=lambda i: (runs[i][0], i))
     centres = runs[best][1]
+    centres += centres[:1] * (k - len(centres))
     base = df.select(key, *[F.col(c).cast("double").alias(c) for c in point_cols]).cache()
     schema = "cluster int, n long, moved long, " + ", ".join(f"`{c}` double" for c in point_cols)
     try:
@@ -308,10 +329,18 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
                     .agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"),
                          *[F.sum(c).alias(c) for c in point_cols])
                     .orderBy("cluster").collect())
-            if prev is not None and sum(r["moved"] for r in rows) == 0:
+            empty = [r["cluster"] for r in rows if not r["n"]]
+            if prev is not None and not empty and sum(r["moved"] for r in rows) == 0:
                 break
-            # a cluster without points keeps its centre, so points may come back to it
             prev, centres = centres, [[r[c] / r["n"] for c in point_cols] if r["n"] else centres[r["cluster"]] for r in rows]
+            if empty:
+                far = nearest_centre(base, point_cols, centres).agg(F.max(F.struct("_d2", *point_cols)).alias("far")).first()["far"]
+                if far and far["_d2"] > 0:
+                    centres[empty[0]] = [far[c] for c in point_cols]
+                else:  # every point is a centre already
+                    prev, centres = None, [c for i, c in enumerate(centres) if i not in empty]
+        else:
+            raise RuntimeError(f"points still change clusters after {polish_rounds} rounds")
         assigned = base.mapInPandas(_assign(key, point_cols, centres),
                                     f"`{key}` {dict(df.dtypes)[key]}, cluster int, distance double")
         cost = assigned.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ml
 from tessera.operators.aggregates import stat_vector_summary
+from tessera.session import shared_path
+from tessera.sources.files import LINE_STATUSES, scan_number_lines
 from tessera.sources.tables import read_table
 
 MEASURES = ["balance", "top_status_qual_miles", "non_flight_miles", "non_flight_trans", "flight_miles",
@@ -105,16 +107,48 @@ def flyer_balance_lasso(spark: SparkSession, tables_dir: str, reg: float = 0.01)
     return _balance_model(spark, tables_dir, reg, 1.0, False).where(F.col("feature") != "intercept")
 
 
-def flyer_balance_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elastic net with an intercept on members whose id is not a multiple of 5; scored on the rest."""
+def _elastic_net(spark: SparkSession, tables_dir: str):
+    """Elastic net with an intercept on members whose id is not a multiple of 5; also those members and the rest."""
     data = complete_members(spark, tables_dir)
     train = data.where(F.pmod("member_id", F.lit(5)) != 0)
     test = data.where(F.pmod("member_id", F.lit(5)) == 0)
     model = ml.linear_regression(train, PREDICTORS, "balance", reg=0.3, mix=0.8, intercept=True,
                                  max_iter=100, tol=1e-6)
+    return model, train, test
+
+
+def flyer_balance_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance of the held-out members as the elastic net predicts it."""
+    model, _, test = _elastic_net(spark, tables_dir)
     return ml.score(model, test, PREDICTORS).select("member_id", F.col("balance").alias("label"), "prediction")
 
 
+def flyer_balance_residuals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far the elastic net is off for each member it learned from.
+
+    The objective after each iteration is written to ``<out_dir>/objective``.
+    """
+    model, train, _ = _elastic_net(spark, tables_dir)
+    history = spark.createDataFrame([(i, float(v)) for i, v in enumerate(model.summary.objectiveHistory)], "iteration int, objective double")
+    history.write.mode("overwrite").parquet(f"{out_dir or shared_path(spark, 'flyer_balance_residuals')}/objective")
+    scored = ml.score(model, train, PREDICTORS)
+    return scored.select("member_id", F.col("balance").alias("label"), "prediction", (F.col("balance") - F.col("prediction")).alias("residual"))
+
+
+def load_number_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load lines of comma-separated measures; count and add them up by status.
+
+    The lines are parsed once and written to ``<out_dir>/lines``, one folder for each status: numbers of
+    ``good`` lines, and text and numbers of rejected ones. The report reads only their sums.
+    """
+    scan_number_lines(spark, path, len(MEASURES)).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/lines")
+    lines = spark.read.schema("line_sum double, status string").parquet(f"{out_dir}/lines")
+    found = lines.groupBy("status").agg(F.count("*").alias("lines"), F.sum("line_sum").alias("number_sum"))
+    every = spark.createDataFrame([(s,) for s in LINE_STATUSES], "status string")
+    total = F.when(F.col("status") != "unparseable", F.coalesce("number_sum", F.lit(0.0)))
+    return every.join(found, "status", "left").select("status", F.coalesce("lines", F.lit(0)).alias("lines"), total.alias("number_sum"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 FLYERS_VECTOR_SUMMARY_SQL = "WITH m AS (SELECT DISTINCT * FROM flyers)\n" + "\nUNION ALL\n".join(

@@ -8,7 +8,10 @@ hot customer (about one order in twenty) is combined map-side before the shuffle
 from __future__ import annotations
 
 import datetime as dt
+import math
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,43 @@ from tessera.operators.relational import band, join_lookup, join_positional, top
 from tessera.plans.shop import (CLEAN_LINES_SQL, CLEAN_ORDERS_SQL, ORDER_TOTALS_CTE_SQL, clean_orders,
                                 distinct_lines, duck_strip, latest_orders, net_amount, read_shop, MONEY)
 from tessera.plans.sales import order_totals_of
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 # Employees and other fixed lookups are broadcast only below this row count.
 LOOKUP_BROADCAST_ROWS = 100_000
 
 
+def shipping_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, shipped and late ones, and mean and median days to shipping, for each shipper and order year."""
+    orders = clean_orders(read_table(spark, tables_dir, "shop_orders"), ["order_date", "required_date", "shipped_date", "ship_via"])
+    days = F.datediff("shipped_date", "order_date")
+    return (orders.where(F.col("order_date").isNotNull()).groupBy("ship_via", "order_year")
+            .agg(F.count("*").alias("orders"), F.count("shipped_date").alias("shipped"),
+                 F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late"),
+                 F.avg(days).alias("mean_days"), F.median(days).alias("median_days")))
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+    """Sets of two or more products that lie together in at least two orders and ``min_share`` of all.
+
+    ``lift`` compares a set's share with what it would be if its products were bought independently.
+    """
+    shop_orders, order_details = read_shop(spark, tables_dir)
+    lines = order_details.where(F.col("product_id").isNotNull()).join(shop_orders, "order_id", "left_semi")
+    baskets = cut_lineage(lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    n = baskets.count()
+    least = max(2, math.ceil(min_share * n))
+    # half an order below the limit, so that rounding can't move it
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n, 1))).fit(baskets)
+    found = cut_lineage(model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items").alias("products"), F.col("freq").alias("orders")))
+    single = found.where(F.size("products") == 1).select(F.col("products")[0].alias("product"), (F.col("orders") / n).alias("single"))
+    sets = found.where(F.size("products") > 1).select("products", "orders", F.explode("products").alias("product")).join(single, "product")
+    share = F.col("orders") / F.lit(float(n))
+    return (sets.groupBy("products", "orders").agg(F.product("single").alias("chance"))
+            .select("products", "orders", share.alias("share"), (share / F.col("chance")).alias("lift")))
+
+
 def orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of orders per customer, largest first."""
     orders = clean_orders(read_table(spark, tables_dir, "shop_orders"), ["customer_code"])
@@ -391,3 +425,10 @@ ranked AS (
 )
 SELECT a.rank, a.order_id AS order_a, a.freight AS freight_a, b.order_id AS order_b, b.freight AS freight_b
 FROM ranked a JOIN ranked b ON a.rank = b.rank AND a.order_year = 1997 AND b.order_year = 1998"""
+
+SHIPPING_DELAY_REPORT_SQL = "WITH " + CLEAN_ORDERS_SQL + """
+SELECT ship_via, order_year, CAST(COUNT(*) AS BIGINT) AS orders, CAST(COUNT(shipped_date) AS BIGINT) AS shipped,
+       CAST(COUNT(*) FILTER (shipped_date > required_date) AS BIGINT) AS late,
+       avg(date_diff('day', order_date, shipped_date)) AS mean_days,
+       median(date_diff('day', order_date, shipped_date)) AS median_days
+FROM orders_y WHERE order_date IS NOT NULL GROUP BY ship_via, order_year"""

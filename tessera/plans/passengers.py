@@ -100,6 +100,27 @@ def survival_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.tree_summary(model, FEATURES, spark)
 
 
+def survival_tree_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One readable rule for each leaf of the survival tree, with the passengers it covers.
+
+    The model is saved below ``out_dir``. All passengers are matched in one pass that sums per leaf before the shuffle.
+    """
+    model, _, _ = _tree(spark, tables_dir)
+    rules = ml.tree_rules(model, FEATURES, out_dir or shared_path(spark, "survival_tree_rules"), spark)
+    leaf = F.lit(None).cast("int")
+    for i, (tests, _) in enumerate(rules, 1):
+        holds = F.lit(True)
+        for name, op, cut in tests:
+            holds = holds & ((F.col(name) <= cut) if op == "<=" else (F.col(name) > cut))
+        leaf = F.coalesce(leaf, F.when(holds, i))
+    covered = passenger_features(spark, tables_dir).groupBy(leaf.alias("leaf")).agg(
+        F.count("*").alias("passengers"), F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("survivors"))
+    table = spark.createDataFrame([(i, tests, prediction) for i, (tests, prediction) in enumerate(rules, 1)],
+                                  "leaf int, conditions array<struct<feature:string,op:string,threshold:double>>, prediction int")
+    return (table.join(covered, "leaf", "left").na.fill(0, ["passengers", "labelled", "survivors"])
+            .select("leaf", "conditions", "prediction", "passengers", "labelled", "survivors"))
+
+
 def survival_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = _labelled_split(spark, tables_dir)
     model = ml.random_forest(train, FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tessera.operators.graph import graph_build
 from tessera.operators.relational import cast_columns, join_positional
-from tessera.sources.files import scan_csv_with_status, scan_numeric_lines
+from tessera.sources.files import scan_csv_with_status, scan_number_lines
 from tessera.sources.tables import table_path
 from tessera.streaming import posts
 
@@ -26,7 +26,7 @@ def test_quoted_commas_are_no_separators(spark, scratch):
     schema = StructType([StructField("a", IntegerType()), StructField("b", StringType()), StructField("c", IntegerType())])
     rows = {tuple(r) for r in scan_csv_with_status(spark, path, schema).collect()}
     assert {(1, 'Sales Rep, "East"', 3, False), (2, "plain", None, False), (None, "y", 4, True), (5, "short", None, True)} == rows
-    assert scan_numeric_lines(spark, path)[1].first()["good"] == 0
+    assert scan_number_lines(spark, path, 2).where("status = 'good'").count() == 0
 
 
 def test_long_ids_survive_casts(spark):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import ml
 from tessera.plans import flyers, passengers
 from tests.conftest import assert_matches_sql, duck_query
 
@@ -147,3 +148,60 @@ def test_kmeans_laws(spark, tiny_dir):
     profile = flyers.flyers_cluster_profile(spark, tiny_dir).collect()
     assert sum(r["size"] for r in profile) == len(joined)
     assert all(r["samples"] == sorted(r["samples"]) and len(r["samples"]) == min(5, r["size"]) for r in profile)
+
+
+def test_no_cluster_stays_empty(spark):
+    # made up for the test: most points are equal, so starts pick the same point twice
+    points = [(i, 0.0, 0.0) for i in range(200)] + [(200, 5.0, 0.0), (201, 0.0, 9.0), (202, 7.0, 7.0)]
+    df = spark.createDataFrame(points, "id long, x double, y double")
+    assigned, centres, cost = ml.kmeans(df, "id", ["x", "y"], 4, starts=2)
+    assert cost == 0 and sorted(centres) == [[0, 0], [0, 9], [5, 0], [7, 7]]
+    assert assigned.select("cluster").distinct().count() == 4
+    assert len(ml.kmeans(df, "id", ["x", "y"], 6, starts=2)[1]) == 4
+
+
+def test_tree_rules_give_the_predictions_of_the_tree(spark, small_dir):
+    rules = passengers.survival_tree_rules(spark, small_dir).collect()
+    rows = passengers.passenger_features(spark, small_dir).collect()
+    assert len(rules) <= 32 and sum(r["passengers"] for r in rules) == len(rows)
+    holds = lambda row, t: row[t["feature"]] <= t["threshold"] if t["op"] == "<=" else row[t["feature"]] > t["threshold"]
+    given, covered = {}, {r["leaf"]: [] for r in rules}
+    for row in rows:
+        rule, = (r for r in rules if all(holds(row, t) for t in r["conditions"]))
+        given[row["passenger_id"]] = rule["prediction"]
+        covered[rule["leaf"]].append(row["label"])
+    for r in rules:
+        labels = covered[r["leaf"]]
+        assert (r["passengers"], r["labelled"], r["survivors"]) == (len(labels), len(labels) - labels.count(None), labels.count(1.0))
+    for row in passengers.survival_decision_tree(spark, small_dir).collect():
+        assert given[row["passenger_id"]] == row["prediction"]
+
+
+def test_residuals_and_objective(spark, small_dir, scratch):
+    rows = flyers.flyer_balance_residuals(spark, small_dir, scratch).collect()
+    data = [r for r in flyers.complete_members(spark, small_dir).collect() if r["member_id"] % 5]
+    x = np.column_stack([[r[c] for r in data] for c in flyers.PREDICTORS] + [np.ones(len(data))])
+    y = np.array([r["balance"] for r in data])
+    best = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    off = np.array([r["residual"] for r in rows])
+    assert len(rows) == len(data) and all(r["label"] - r["prediction"] == r["residual"] for r in rows)
+    assert abs(off.mean()) < 0.001 * y.std() and np.sqrt((off ** 2).mean()) <= 1.01 * np.sqrt((best ** 2).mean())
+    history = [r["objective"] for r in spark.read.parquet(f"{scratch}/objective").orderBy("iteration").collect()]
+    assert len(history) > 1 and all(b <= a * (1 + 1e-9) for a, b in zip(history, history[1:]))
+
+
+def test_penalised_regressions_minimise_their_objective(spark, small_dir):
+    """No small step away from the ridge or lasso weights lowers the penalised error, on features scaled to deviation 1."""
+    data = flyers.complete_members(spark, small_dir).collect()
+    x = np.column_stack([[r[c] for r in data] for c in flyers.PREDICTORS]).astype(float)
+    y = np.array([r["balance"] for r in data])
+    x_dev, y_dev = x.std(0, ddof=1), y.std(ddof=1)
+    for job, penalty in ((flyers.flyer_balance_ridge, lambda w: 0.5 * (w ** 2).sum()), (flyers.flyer_balance_lasso, lambda w: np.abs(w).sum())):
+        weights = {r["feature"]: r["weight"] for r in job(spark, small_dir).collect()}
+        w = np.array([weights[c] for c in flyers.PREDICTORS]) * x_dev / y_dev
+        loss = lambda v: 0.5 * ((y / y_dev - (x / x_dev) @ v) ** 2).mean() + 0.01 / y_dev * penalty(v)
+        for i in range(len(w)):
+            for step in (-0.01, 0.01):
+                moved = w.copy()
+                moved[i] += step
+                assert loss(moved) > loss(w) - 1e-9, (job.__name__, i)

@@ -292,9 +292,9 @@ def test_csv_status_and_numeric_lines(spark, scratch):
         fh.write("1,2,3\n4,x,6\n7,8\n9,10,11\n")
     good = files.scan_csv_drop_malformed(spark, path, spark.createDataFrame([], "a int, b int, c int").schema)
     assert good.count() == 2
-    rows, counts = files.scan_numeric_lines(spark, path, width=3)
-    c = counts.first()
-    assert (c["good"], c["unparseable"], c["non_numeric"]) == (2, 1, 1) and rows.count() == 2
+    rows = files.scan_number_lines(spark, path, width=3).collect()
+    assert [(r["line"], r["numbers"], r["line_sum"], r["status"]) for r in rows] == [
+        (None, [1, 2, 3], 6, "good"), ("4,x,6", [4, None, 6], 10, "non_numeric"), ("7,8", [7, 8], 15, "unparseable"), (None, [9, 10, 11], 30, "good")]
 
 
 def test_upsert_cells_keeps_newest(spark):

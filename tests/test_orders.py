@@ -1,5 +1,8 @@
 """Order-level reports against DuckDB reference SQL, plus their laws."""
 
+import itertools
+from fractions import Fraction
+
 import pytest
 
 from tessera.plans import orders
@@ -26,6 +29,7 @@ REPORTS = [
     (orders.order_feature_correlation, orders.ORDER_FEATURE_CORRELATION_SQL, False),
     (orders.order_total_through_origin, orders.ORDER_TOTAL_THROUGH_ORIGIN_SQL, False),
     (orders.order_interaction_graph, orders.ORDER_INTERACTION_GRAPH_SQL, False),
+    (orders.shipping_delay_report, orders.SHIPPING_DELAY_REPORT_SQL, False),
 ]
 
 
@@ -51,3 +55,26 @@ def test_reconcile_laws(spark, small_dir):
     rec = orders.order_line_reconcile(spark, small_dir)
     assert rec.where("NOT has_order AND line_count = 0").count() == 0
     assert rec.count() == rec.select("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 1000), Fraction(1, 300)])
+def test_product_sets_equal_counting_every_subset(spark, tiny_dir, share):
+    known = {r[0] for r in spark.read.parquet(f"{tiny_dir}/shop_orders.parquet").select("order_id").collect()}
+    baskets = {}
+    for order, product in spark.read.parquet(f"{tiny_dir}/order_details.parquet").select("order_id", "product_id").collect():
+        if order in known and product is not None:
+            baskets.setdefault(order, set()).add(product)
+    counts = {}
+    for basket in baskets.values():
+        for size in range(1, len(basket) + 1):
+            for items in itertools.combinations(sorted(basket), size):
+                counts[items] = counts.get(items, 0) + 1
+    n = len(baskets)
+    want = {s: c for s, c in counts.items() if len(s) > 1 and c >= 2 and c >= share * n}
+    got = {tuple(r["products"]): r for r in orders.frequent_product_sets(spark, tiny_dir, share).collect()}
+    assert want and {s: r["orders"] for s, r in got.items()} == want
+    for items, row in got.items():
+        chance = 1.0
+        for i in items:
+            chance *= counts[i,] / n
+        assert row["share"] == pytest.approx(want[items] / n) and row["lift"] == pytest.approx(want[items] / n / chance)

@@ -1,10 +1,12 @@
 """Rating-feed jobs: reference SQL, targeted similarity against all pairs, and ALS invariants."""
 
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import recommend
 from tessera.plans import ratings
 from tests.conftest import assert_matches_sql
 
@@ -99,3 +101,22 @@ def test_als_grid_search_chooses_lowest(spark, tiny_dir):
     best = min(r["val_rmse"] for r in grid if r["val_rmse"] is not None)
     assert math.isclose(chosen[0]["val_rmse"], best)
     assert chosen[0]["test_rmse"] is not None
+
+
+def test_equal_movies_rank_by_id_also_at_the_last_place(spark, monkeypatch):
+    # made up for the test: every movie has the same ratings, so all get the same factors
+    rows = [(u, m, 1 + u % 5) for u in range(12) for m in range(100, 107)]
+    fm = recommend.als_fit(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"), rank=3, iterations=3)
+    same = fm.model.itemFactors.first()["features"]
+    factors = spark.createDataFrame([(i, same if i != 5 else [9 * x for x in same]) for i in range(7)], fm.model.itemFactors.schema)
+    model = SimpleNamespace(itemFactors=factors, userFactors=fm.model.userFactors)
+    fm = recommend.FactorModel(model, fm.users, fm.items, fm.user, fm.item)
+    monkeypatch.setattr(recommend, "BLOCK", 3)
+    got = recommend.als_recommend(fm, 4).orderBy("user_id", "rank").collect()
+    assert len(got) == 48
+    for u in range(12):
+        assert [r["rank"] for r in got[4 * u:4 * u + 4]] == [1, 2, 3, 4]
+        assert [r["movie_id"] for r in got[4 * u:4 * u + 4]] == [105, 100, 101, 102]
+    some = spark.createDataFrame([(3,), (3,), (99,)], "user_id long")
+    assert {r["user_id"] for r in recommend.als_recommend(fm, 9, some).collect()} == {3}
+    assert recommend.als_recommend(fm, 9, some).count() == 7
