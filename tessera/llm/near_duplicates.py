@@ -59,12 +59,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(data: np.ndarray, in_words: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
     """Start position and 64-bit identifier of every word in lower-case UTF-8 bytes.
 
+    ``in_words`` gives each byte's number within words, 0 between them.
     A word's identifier is a difference of running polynomial sums, so no word is handled on its own.
     """
-    codes = _CODES[data]
+    codes = in_words[data]
     inside = np.concatenate([[False], codes > 0, [False]])
     edge = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edge[::2], edge[1::2]

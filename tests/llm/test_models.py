@@ -1,6 +1,8 @@
 """Host trust, languages, perplexity and toxicity on small tables and on held-out documents."""
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,7 +53,45 @@ def test_held_out_languages(spark, small_dir):
 def test_trusted_documents_are_kept(spark, small_dir):
     out = perplexity.classify_documents(spark, small_dir).join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
     share = {r[0]: r[1] for r in out.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect()}
-    assert share[1] > 0.99 and share[0] < 0.6
+    assert share[1] > 0.99 and share[0] < 0.3
+
+
+def test_word_model_equals_plain_counts(spark, monkeypatch):
+    # made up for the test
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["Ab", "ab,", "cé", "d", "e", "f"], 9, p=[0.4, 0.2, 0.2, 0.1, 0.05, 0.05])) for _ in range(30)] + ["once", "", None]
+    pairs, follows, totals, kept = Counter(), Counter(), Counter(), Counter()
+    for t in texts:
+        words = ["<", *(t or "").split(), "<"]
+        if len(words) > 2:
+            pairs.update(zip(words, words[1:]))
+    of = lambda counts: perplexity.discounts([sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)])
+    off = of(pairs)
+    for (a, b), n in pairs.items():
+        totals[a] += n
+        follows[b] += 1
+        kept[a] += n - off[min(n, 3) - 1] if n > 1 else 0
+    off_words = of(follows)
+
+    def probability(a, b):
+        n, lower = pairs[a, b], (follows[b] - off_words[min(follows[b], 3) - 1]) / len(pairs)
+        return (n - off[min(n, 3) - 1] if n > 1 else 0) / totals[a] + (1 - kept[a] / totals[a]) * lower
+
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts[:5], "f f Ab", "ab Ab once", " ", None])], "doc_id long, text string")
+    table, unknown = perplexity.entries(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert math.exp(unknown) == pytest.approx(1 - sum(follows[w] - off_words[min(follows[w], 3) - 1] for w in follows if totals[w] > 1) / len(pairs))
+    letters = np.log(np.full(kneser_ney.SYMBOLS ** kneser_ney.ORDER, 0.1))
+    results = []
+    for most in (1_000_000, 6, 0):  # all entries sent to the tasks, some, none
+        monkeypatch.setattr(perplexity, "MAX_FREQUENT", most)
+        results.append({r["doc_id"]: (r["n_words"], r["log_likelihood"], r["log_plain"]) for r in perplexity.score(rows, table, unknown, letters).collect()})
+    for got in results:
+        for i, t in enumerate([*texts[:5], "f f Ab"]):
+            words = ["<", *t.split(), "<"]
+            assert got[i][:2] == (len(words) - 2, pytest.approx(sum(math.log(probability(a, b)) for a, b in zip(words, words[1:])), abs=1e-4))
+        assert [got[i][0] for i in (6, 7, 8)] == [3, 0, 0]
+        for i in got:
+            assert got[i] == pytest.approx(results[0][i], abs=1e-4), i
 
 
 def test_toxic_expressions_are_found(spark, scratch):
