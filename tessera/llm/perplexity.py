@@ -203,7 +203,7 @@ def score(texts: DataFrame, table: DataFrame, unknown: float, letters: np.ndarra
     first = stored(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
     asked = first.filter(F.size("keys") > 0).select("row", F.explode(F.arrays_zip("keys", "back")).alias("k")).select("row", F.col("k.keys").alias("key"), "k.back")
     found = F.col("value") - F.col("back")
-    more = asked.join(rest, "key").groupBy("row").agg(F.sum(found).alias("more"), F.sum(F.when(F.col("key") < 1 << 32, found)).alias("more_plain"))
+    more = asked.join(rest, "key").groupBy("row").agg(F.sum(found).alias("more"), F.sum(F.when(F.col("key").between(0, (1 << 32) - 1), found)).alias("more_plain"))
     return (first.drop("keys", "back").join(more, "row", "left").drop("row")
             .withColumns({"log_likelihood": F.col("log_likelihood") + F.coalesce("more", F.lit(0.0)),
                           "log_plain": F.col("log_plain") + F.coalesce("more_plain", F.lit(0.0))}).drop("more", "more_plain"))
