@@ -166,7 +166,8 @@ class Table:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Value of each frequent key (else 0), whether it is one, and whether the rest may hold it."""
-        at = np.searchsorted(self.keys, keys)
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])  # in order, neighbours share most of the way through the table
         found = self.keys[at] == keys
         bit = (keys >> 32 ^ keys) & (BITS - 1)
         return np.where(found, self.values[at], 0).astype(float), found, ~found & (self.bits.ravel()[bit >> 3] >> (bit & 7) & 1 > 0)
