@@ -29,13 +29,13 @@ from tessera.llm import kneser_ney
 from tessera.llm.common import discard, read, stored
 from tessera.llm.near_duplicates import word_ids
 from tessera.llm.repeated_text import buffers
-from tessera.session import bounded_broadcast
 
 #: The logistic curve is fitted on about this many labelled documents, chosen by their ids.
 MAX_FIT_ROWS = 20_000
-MAX_BROADCAST_LABELS = 1_000_000
-#: Up to this many known words are sent to every task; Spark chooses how to join more.
-MAX_BROADCAST_WORDS = 1_000_000
+#: Up to this many labels are sent to every task; with more, the labelled texts are joined and stored once.
+MAX_BROADCAST_LABELS = 2_000_000
+#: At most this many known words, the most frequent ones, are sent to every task; only words that are none of these are joined by key.
+MAX_BROADCAST_WORDS = 2_000_000
 #: A word is known when it stands in this many toxic texts, or in this many texts of any class.
 TOXIC_TEXTS, ANY_TEXTS = 2, 5
 #: Shorter words count as if they had this many letters.
@@ -116,7 +116,24 @@ class WordModel:
         self.sums = {k: v or 0 for k, v in counts.agg(*sums).first().asDict().items()}
         known = stored(counts.filter((F.col("toxic_texts") >= TOXIC_TEXTS) | (F.col("texts") >= ANY_TEXTS)).drop("toxic_texts"))
         discard(counts)
-        self.known = bounded_broadcast(known, MAX_BROADCAST_WORDS)
+        power = F.floor(F.log2("texts")).cast("int")
+        size, least = 0, 64
+        for group, words in sorted(known.groupBy(power).count().collect(), reverse=True):
+            size += words
+            if size > MAX_BROADCAST_WORDS:
+                break
+            least = group
+        self.known = known
+        self.frequent = F.broadcast(known.filter(power >= least))
+        self.rest = known.filter(power < least) if size > MAX_BROADCAST_WORDS else None
+
+    def counted(self, words: DataFrame) -> DataFrame:
+        """Add the counts of each word, null for unknown ones. Frequent words, most of any text, are not shuffled."""
+        near = words.join(self.frequent, "word", "left")
+        if self.rest is None:
+            return near
+        far = words.filter("n > 0").join(self.frequent, "word", "left_anti").join(self.rest, "word", "left")
+        return near.filter("texts is not null or n = 0").unionByName(far)
 
     def probability(self, c: str, count: Column, shared: Column) -> Column:
         """Interpolated modified Kneser-Ney estimate of a word in class ``c``."""
@@ -134,7 +151,7 @@ class WordModel:
         shared = texts_left / float(max(1, self.sums["texts"]))
         ratio = F.log(self.probability("toxic", F.col("toxic") - own(1), shared) / self.probability("plain", F.col("plain") - own(0), shared))
         value = F.when(texts_left > 0, ratio).otherwise(F.col("letters"))
-        words = document_words(texts, self.ratio).join(self.known, "word", "left")
+        words = self.counted(document_words(texts, self.ratio))
         parts = words.select("row", "doc_id", "own", "n", value.alias("value")).mapInArrow(
             strongest, "row long, doc_id long, own int, most double, second double, total double, n long")
         top = F.sort_array(F.flatten(F.collect_list(F.array("most", "second"))), asc=False)
@@ -159,11 +176,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.n
 
 def score(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
     """``doc_id``, ``FEATURES`` and ``score`` of (doc_id, text) rows, learning from the (doc_id, toxic) labels of rows where ``learn`` holds."""
-    known = bounded_broadcast(labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label")),
-                              MAX_BROADCAST_LABELS)
+    known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    many = known.limit(MAX_BROADCAST_LABELS + 1).count() > MAX_BROADCAST_LABELS
     text = F.lower(F.coalesce("text", F.lit(""))).alias("text")
-    labelled = (docs.filter(learn).join(known, "doc_id")
+    labelled = (docs.filter(learn).join(known if many else F.broadcast(known), "doc_id")
                 .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("label").cast("int").alias("own"), text))
+    if many:
+        labelled = stored(labelled)  # read several times below
     counts = kneser_ney.count_grams(labelled.select("own", "text"))
     empty = np.zeros(kneser_ney.SYMBOLS ** kneser_ney.ORDER)
     toxic, plain = counts.get(1, empty), counts.get(0, empty)

@@ -127,6 +127,25 @@ def test_equal_texts_score_equally_and_probabilities_sum_to_one(spark, monkeypat
         assert abs(model.known.agg(F.sum(model.probability(c, F.col(c), shared))).first()[0] - 1) < 1e-9
 
 
+def test_frequent_words_are_not_shuffled_when_many_are_known(spark, scratch, monkeypatch):
+    # made up for the test: half of the words stand in nearly every text
+    rng = np.random.default_rng(8)
+    text = lambda i: " ".join([*rng.choice(["one", "two", "three", "four"], 20), *rng.choice([f"word{c}" for c in "abcdefghijklmnopqrst"], 3), *["zugwump"] * (i % 4 == 0)])
+    spark.createDataFrame([(i, text(i)) for i in range(200)] + [(None, None), (7, "one wordb new")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(150)], "doc_id long, toxic int")
+    scores = lambda: sorted((r["doc_id"] or -1, round(r["score"], 9)) for r in toxicity.score(docs, labels, F.lit(True)).collect())
+    usual = scores()
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 10)
+    shuffled = scores()
+    assert [s for _, s in shuffled] == pytest.approx([s for _, s in usual], abs=0.01)  # letters at the ends of batches count a little differently
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_WORDS", 8)
+    assert scores() == shuffled
+    labelled = docs.join(labels, "doc_id").select(F.col("doc_id").alias("row"), "doc_id", F.col("toxic").alias("own"), "text")
+    model = toxicity.WordModel(labelled, np.zeros(kneser_ney.SYMBOLS ** kneser_ney.ORDER))
+    assert 4 <= model.frequent.count() <= 8 < model.known.count() == model.frequent.count() + model.rest.count()
+
+
 def test_held_out_toxic_documents_are_found(spark):
     tables = f"{data_root()}/sf0.1"
     out = toxicity.score_documents(spark, tables).filter("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
