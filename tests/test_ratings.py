@@ -1,6 +1,7 @@
 """Rating-feed jobs: reference SQL, targeted similarity against all pairs, and ALS invariants."""
 
 import math
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -93,6 +94,21 @@ def test_als_recommend_shape(spark, small_dir):
         assert all(a >= b for a, b in zip(scores, scores[1:]))
 
 
+def test_als_rounds_do_not_pile_up_on_disk(spark):
+    """After 20 rounds about as many shuffle files are left as after 4."""
+    train = spark.createDataFrame([(u, m, 1 + (u * m) % 5) for u in range(60) for m in range(20)], "user_id long, movie_id long, rating int")
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    def left(iterations):
+        before = files()
+        recommend.als_fit(train, rank=2, iterations=iterations)
+        time.sleep(3)  # files are deleted in the background
+        return files() - before
+
+    few = left(4)
+    assert left(20) < 1.3 * few
+
+
 def test_als_grid_search_chooses_lowest(spark, tiny_dir):
     grid = ratings.als_grid_search(spark, tiny_dir).collect()
     assert len(grid) == 12
