@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 
 SEED = 42
+#: Between two passes over all points, k-means rounds go on with at most this many that may change cluster.
+BORDER_POINTS = 50_000
 
 
 # -- features and splits ---------------------------------------------------------
@@ -296,6 +298,49 @@ def _assign(key: str, point_cols: Sequence[str], centres):
     return assign
 
 
+def _margins(point_cols: Sequence[str], centres):
+    """Per-partition function: each point, its nearest centre and how much farther the second nearest is."""
+    cols = list(point_cols)
+    cur = np.asarray(centres, dtype=float)
+
+    def margins(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            d = np.sqrt(((x[:, None, :] - cur[None, :, :]) ** 2).sum(axis=2))
+            two = np.partition(d, 1, axis=1)
+            yield pdf[cols].assign(cluster=d.argmin(axis=1).astype(np.int32), margin=two[:, 1] - two[:, 0])
+    return margins
+
+
+def _border_rounds(points: DataFrame, point_cols: Sequence[str], centres: list[list[float]], n: int) -> tuple[list[list[float]] | None, list[list[float]]]:
+    """As many exact Lloyd rounds from ``centres`` as the points near a border decide; the last two sets of centres.
+
+    While no centre has moved by half a point's margin, the point keeps its cluster. So all but the
+    points with the smallest margins, a bounded number, enter as sums per cluster.
+    """
+    cols = list(point_cols)
+    near = points.select(*cols).mapInPandas(_margins(cols, centres), ", ".join(f"`{c}` double" for c in cols) + ", cluster int, margin double")
+    least = near.agg(F.percentile_approx("margin", min(0.5, 0.8 * BORDER_POINTS / max(1, n)), 10_000)).first()[0]
+    if not least:
+        return None, centres
+    start, k = np.asarray(centres, dtype=float), len(centres)
+    sums, counts = np.zeros_like(start), np.zeros(k)
+    for row in near.where(F.col("margin") >= least).groupBy("cluster").agg(F.count(F.lit(1)), *[F.sum(c) for c in cols]).collect():
+        counts[row[0]], sums[row[0]] = row[1], row[2:]
+    x = near.where(F.col("margin") < least).select(*cols).toPandas().to_numpy(dtype=float)
+    prev, cur = None, start
+    while np.sqrt(((cur - start) ** 2).sum(axis=1)).max() < 0.499 * least:
+        a = ((x[:, None, :] - cur[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        size = counts + np.bincount(a, minlength=k)
+        if not size.all():
+            break
+        total = sums + np.column_stack([np.bincount(a, x[:, j], k) for j in range(x.shape[1])])
+        prev, cur = cur, total / size[:, None]
+        if np.abs(cur - prev).max() <= 1e-12:
+            break
+    return None if prev is None else prev.tolist(), cur.tolist()
+
+
 def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter: int = 10, starts: int = 10,
            seed: int = SEED, polish_rounds: int = 1000,
            parallel_starts: int = 4) -> tuple[DataFrame, list[list[float]], float]:
@@ -304,10 +349,11 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
     The starts are independent ``pyspark.ml`` jobs and run concurrently. The
     winning run is then polished with Lloyd rounds until no point changes
     cluster, so every point is nearest to its own centre and every centre is the mean of its points;
-    a run that takes over ``polish_rounds`` fails. A cluster that ends up empty starts again at the point
-    farthest from its centre; with fewer different points than ``k`` there are fewer clusters. In each round every partition assigns its points
+    a run that takes over ``polish_rounds`` passes fails. A cluster that ends up empty starts again at the point
+    farthest from its centre; with fewer different points than ``k`` there are fewer clusters. In a pass every partition assigns its points
     with numpy and emits only ``k`` partial sums, which Spark adds up per
-    cluster; only ``k`` centres ever reach the driver. Returns
+    cluster. Between passes, further rounds need only the points near a border between clusters;
+    a bounded number of these and the ``k`` centres reach the driver. Returns
     ``(assigned, centres, cost)``; ``assigned`` has ``key``, ``cluster`` and ``distance``.
     """
     data = assemble(df, point_cols).cache()
@@ -339,6 +385,9 @@ def kmeans(df: DataFrame, key: str, point_cols: Sequence[str], k: int, max_iter:
                     centres[empty[0]] = [far[c] for c in point_cols]
                 else:  # every point is a centre already
                     prev, centres = None, [c for i, c in enumerate(centres) if i not in empty]
+            elif len(centres) > 1:
+                before, centres = _border_rounds(base, point_cols, centres, sum(r["n"] for r in rows))
+                prev = before or prev
         else:
             raise RuntimeError(f"points still change clusters after {polish_rounds} rounds")
         assigned = base.mapInPandas(_assign(key, point_cols, centres),

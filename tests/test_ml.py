@@ -130,6 +130,17 @@ def test_cluster_cost_default_centres(spark, small_dir):
     assert row["sum_squared"] >= 0 and row["sum_distance"] >= 0
 
 
+def test_kmeans_settles_in_few_passes(spark):
+    """Evenly spread points take dozens of rounds; most of them need only the points near a border."""
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(rng.random((4000, 2)))], "id long, x double, y double")
+    assigned, centres, _ = ml.kmeans(df, "id", ["x", "y"], 8, starts=1, polish_rounds=10)
+    means = {r["cluster"]: (r["x"], r["y"]) for r in df.join(assigned, "id").groupBy("cluster").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect()}
+    assert len(means) == 8
+    for i, centre in enumerate(centres):
+        assert means[i] == pytest.approx(tuple(centre), abs=1e-9)
+
+
 def test_kmeans_laws(spark, tiny_dir):
     assigned = flyers.flyers_kmeans(spark, tiny_dir, k=5)
     assert assigned.select("cluster").distinct().count() == 5
