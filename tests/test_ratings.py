@@ -94,6 +94,16 @@ def test_als_recommend_shape(spark, small_dir):
         assert all(a >= b for a, b in zip(scores, scores[1:]))
 
 
+def test_genre_taste_parts_grow_with_the_input(spark):
+    """Ratings in more splits are dealt by user into more parts."""
+    ratings_of = spark.createDataFrame([(u, 1, 4, u) for u in range(80)], "user_id long, movie_id long, rating int, ts long").repartition(40)
+    raters = spark.createDataFrame([(u, 25) for u in range(80)], "user_id long, age int")
+    movies = spark.createDataFrame([(1, "One (1990)", "Drama|Drama|")], "movie_id long, title string, genres string")
+    out = ratings.genre_taste(ratings_of, raters, movies)
+    assert f"{40 * ratings.PARTS_PER_SPLIT})" in out._jdf.queryExecution().toString()
+    assert [tuple(r) for r in out.collect()] == [("Drama", 25, 80, 80, 4.0)]
+
+
 def test_als_rounds_do_not_pile_up_on_disk(spark):
     """After 20 rounds about as many shuffle files are left as after 4."""
     train = spark.createDataFrame([(u, m, 1 + (u * m) % 5) for u in range(60) for m in range(20)], "user_id long, movie_id long, rating int")
