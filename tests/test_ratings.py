@@ -4,6 +4,7 @@ import math
 import time
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,20 @@ def test_equal_movies_rank_by_id_also_at_the_last_place(spark, monkeypatch):
     some = spark.createDataFrame([(3,), (3,), (99,)], "user_id long")
     assert {r["user_id"] for r in recommend.als_recommend(fm, 9, some).collect()} == {3}
     assert recommend.als_recommend(fm, 9, some).count() == 7
+
+
+def test_few_products_are_scored_exactly(monkeypatch):
+    """The best items of every user equal those of a full sort, though most pairs are only met in a matrix product."""
+    random = np.random.default_rng(3)
+    x, y = random.normal(size=(40, 6)).astype("float32"), random.normal(size=(5000, 6)).astype("float32")
+    y[3000:3050] = y[:50]  # equal items far apart
+    scored, products = [], recommend._products
+    monkeypatch.setattr(recommend, "_products", lambda a, b: scored.append(len(a)) or products(a, b))
+    for k in (1, 10, 700):
+        item, score = recommend._best_items(x, y, k)
+        for u in range(len(x)):
+            every = products(x[[u] * len(y)], y)
+            best = np.lexsort((np.arange(len(y)), -every))[:k]
+            assert item[u].tolist() == best.tolist() and score[u].tolist() == every[best].tolist()
+        assert k > 10 or sum(scored) < 0.1 * len(x) * len(y)
+        scored.clear()
