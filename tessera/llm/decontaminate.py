@@ -21,6 +21,8 @@ from tessera.session import bounded_broadcast
 
 WINDOW = 10
 MAX_BROADCAST_WINDOWS = 1_000_000
+#: Up to this many keys of documents with hits are sent to the texts; beyond, the texts are shuffled.
+MAX_BROADCAST_HITS = 1_000_000
 
 #: Everything in ASCII that is neither a digit nor a letter. Listed one by one, since a
 #: regular expression finds single characters in a table but tries ranges in turn.
@@ -72,10 +74,11 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
             .select("key", "at", F.explode(F.array(*map(window, lengths))).alias("hash")).filter("hash is not null"))
     near = stored(each.join(bounded_broadcast(side, MAX_BROADCAST_WINDOWS), "hash")
                   .groupBy("key").agg(F.collect_set(F.struct("at", "length", "wanted", "items")).alias("near")))
-    # Only documents with a hit are read again for their words. Stored, the hits have a known size,
-    # so Spark can send few of them to the texts. The words are a lambda's argument to be split once for all hits.
+    # Only documents with a hit are read again for their words. Their keys are sent to the texts first,
+    # so other texts are not shuffled. The words are a lambda's argument to be split once for all hits.
     right = lambda w: F.filter("near", lambda h: F.slice(w, h["at"] + 1, h["length"]) == h["wanted"])
-    found = (docs.select(name, F.col(text_col).alias("_text")).join(near, "key").dropDuplicates(["key"])
+    keys = bounded_broadcast(near.select("key"), MAX_BROADCAST_HITS)
+    found = (docs.select(name, F.col(text_col).alias("_text")).join(keys, "key", "left_semi").join(near, "key").dropDuplicates(["key"])
              .select("key", F.transform(F.array(normal_words(F.col("_text"))), right)[0].alias("near"))
              .filter(F.size("near") > 0))
     spot = lambda h: F.struct(h["at"].alias("at"), h["length"].alias("length"))
@@ -97,7 +100,7 @@ def covered_words(hits: Column) -> Column:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """The documents without any benchmark window, unchanged."""
-    hit = find_hits(docs, benchmark, id_col, text_col).select(F.col("key").alias("_key"))
+    hit = bounded_broadcast(stored(find_hits(docs, benchmark, id_col, text_col).select(F.col("key").alias("_key"))), MAX_BROADCAST_HITS)
     held = docs.select(F.struct(*docs.columns).alias("_row"), row_key(F.col(id_col), F.col(text_col)).alias("_key"))
     return held.join(hit, "_key", "left_anti").select("_row.*")
 

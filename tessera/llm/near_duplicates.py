@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import discard, read, row_key, stored
 from tessera.llm.repeated_text import buffers, mix
 from tessera.operators.graph import connected_components, spread_join
+from tessera.session import bounded_broadcast
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -44,6 +45,8 @@ BINS = 12
 PICK = 2
 #: Bytes of text whose shingles a task sorts at once; a longer text is taken alone.
 CHUNK = 1 << 21
+#: Up to this many names of documents to drop are sent to all tasks.
+MAX_BROADCAST_DROPPED = 1_000_000
 
 #: A value for each byte; 0 for what separates words: ASCII that is neither letter nor digit.
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -229,9 +232,11 @@ def to_centres(rows: DataFrame) -> DataFrame:
     place = [(f"substring(others, {2 * i + 1}, 2)", f"substring(best.others, {2 * i + 1}, 2)") for i in range(BINS)]
     alike = " + ".join(f"int({x} = {y} and {x} != X'0000')" for x, y in place)
     filled = [" + ".join(f"int({p[i]} != X'0000')" for p in place) for i in (0, 1)]
-    return (spread_join(rows.drop("n"), centres, "value", "key", rows.count())
-            .filter(f"key != best.key and {alike} >= least(2, {filled[0]}, {filled[1]})")
-            .groupBy(F.col("key").alias("src")).agg(F.max_by("best.key", F.struct("best.weight", "best.key")).alias("dst")))
+    pairs = stored(spread_join(rows.drop("n"), centres, "value", "key", rows.count())
+                   .filter(f"key != best.key and {alike} >= least(2, {filled[0]}, {filled[1]})")
+                   .groupBy(F.col("key").alias("src")).agg(F.max_by("best.key", F.struct("best.weight", "best.key")).alias("dst")))
+    discard(centres)
+    return pairs
 
 
 def own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,15 +324,22 @@ def links(texts: DataFrame) -> DataFrame:
     discard(sketches)
     weights = stored(shared.groupBy("key").agg(F.sum("n").alias("weight")))
     texts = stored(low.join(weights, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
-    found = verified(beside.select("src", "dst").unionByName(to_centres(shared.join(weights, "key"))), texts)
+    central = to_centres(shared.join(weights, "key"))
+    found = verified(beside.select("src", "dst").unionByName(central), texts)
+    discard(beside, runs, central, weights)
     parts = stored(connected_components(found).select(F.col("id").alias("key"), F.col("component").alias("part")))
     rows = shared.select("value", "key").join(parts, "key", "left").withColumn("part", F.coalesce("part", "key"))
     mixed = rows.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("value")
     left = stored(rows.join(mixed, "value", "left_semi").groupBy("key").agg(F.first("part").alias("part")))
     rare = rare_shingles(texts.join(left, "key").select("key", "part", "text"))
-    near = verified(to_originals(rare), texts)
-    last = verified(rare_pairs(merged(rare, near)), texts)
-    discard(beside, runs, shared, weights, parts, left, rare, texts)
+    discard(shared, parts, left)
+    originals = to_originals(rare)
+    near = verified(originals, texts)
+    open_rows = merged(rare, near)
+    discard(originals, rare)
+    pairs = rare_pairs(open_rows)
+    last = verified(pairs, texts)
+    discard(open_rows, pairs, texts)
     return found.unionByName(near).unionByName(last)
 
 
@@ -350,7 +362,9 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     dropped = stored(rows.groupBy(name.alias("_name")).agg(F.count("*").alias("n"))
                      .join(best.select(name.alias("_name"), F.lit(True).alias("best")), "_name", "left").filter("best is null or n > 1"))
     named = docs.select(F.struct(*docs.columns).alias("_row"), row_key(F.col(id_col), F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("_name"))
-    out = named.join(dropped, "_name", "left_anti")
+    discard(rows)
+    # sent to the documents, so that these need not be shuffled
+    out = named.join(bounded_broadcast(dropped.select("_name"), MAX_BROADCAST_DROPPED), "_name", "left_anti")
     repeated = dropped.filter("best")  # rows to keep that stand in the table several times
     if not repeated.isEmpty():
         out = out.unionByName(named.join(repeated, "_name", "left_semi").dropDuplicates(["_name"]))

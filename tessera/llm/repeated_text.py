@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import let, read, stored
+from tessera.llm.common import discard, let, read, stored
 
 LENGTH = 200
 ANCHOR = 16
@@ -169,10 +169,11 @@ def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_parts(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """``first`` and ``last`` repeated window of the classes that occur once in a shared bucket."""
+    """``first`` and ``last`` repeated window of the classes that occur once in a shared bucket, stored."""
     buckets = (classes.groupBy("bucket").agg(F.min("n").alias("least"), F.count("*").alias("members"))
                .filter("least = 1 and members > 1").select("bucket", (F.col("members") > HOT_CLASSES).alias("hot")))
-    wanted = (classes.join(stored(buckets), "bucket")
+    buckets = stored(buckets)
+    wanted = (classes.join(buckets, "bucket")
               .select("one.key", F.struct("bucket", "cls", "hot", "one.lo", "one.span").alias("w"))
               .groupBy("key").agg(F.collect_list("w").alias("wanted")))
     cut = lambda text: F.transform("wanted", lambda w: F.struct(
@@ -187,23 +188,31 @@ def _shared_parts(texts: DataFrame, classes: DataFrame) -> DataFrame:
         list_windows, "bucket long, cls long, start int, id long")
     repeated = stored(windows.groupBy("id").count().filter("count > 1").select("id"))
     hot = windows.join(repeated, "id").groupBy("bucket", "cls").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    return cold.unionByName(hot)
+    parts = stored(cold.unionByName(hot))
+    discard(buckets, contents, repeated)
+    return parts
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """For (key, text) rows, ``key`` identifying the text: sorted ``spans`` of bytes to remove; none, no row."""
+    """For (key, text) rows, ``key`` identifying the text: sorted ``spans`` of bytes to remove, stored; none, no row."""
     runs = texts.select("key", "text").mapInArrow(find_runs, RUNS)
     buckets = (runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("cls").alias("a"), F.max("cls").alias("b"))
                .filter("n > 1").select("bucket", (F.col("a") != F.col("b")).alias("mixed")))
-    found = stored(runs.join(stored(buckets), "bucket"))
+    buckets = stored(buckets)
+    found = stored(runs.join(buckets, "bucket"))
+    discard(buckets)
     classes = stored(found.filter("mixed").groupBy("bucket", "cls")
                      .agg(F.count("*").alias("n"), F.min(F.struct("key", "lo", "span")).alias("one")))
-    parts = (classes.filter("n > 1").select("bucket", "cls", F.lit(0).alias("first"), F.col("one.span").alias("last"))
-             .unionByName(_shared_parts(texts, classes).join(classes.filter("n = 1").select("bucket", "cls"), ["bucket", "cls"])))
+    shared = _shared_parts(texts, classes)
+    parts = stored(classes.filter("n > 1").select("bucket", "cls", F.lit(0).alias("first"), F.col("one.span").alias("last"))
+                   .unionByName(shared.join(classes.filter("n = 1").select("bucket", "cls"), ["bucket", "cls"])))
+    discard(classes, shared)
     span = lambda first, last: F.struct((F.col("lo") + first).alias("start"), (F.col("lo") + last + LENGTH).alias("end")).alias("s")
     whole = found.filter("not mixed").select("key", span(F.lit(0), F.col("span")))
-    mixed = found.filter("mixed").join(stored(parts), ["bucket", "cls"]).select("key", span(F.col("first"), F.col("last")))
-    return whole.unionByName(mixed).groupBy("key").agg(F.array_sort(F.collect_set("s")).alias("spans"))
+    mixed = found.filter("mixed").join(parts, ["bucket", "cls"]).select("key", span(F.col("first"), F.col("last")))
+    spans = stored(whole.unionByName(mixed).groupBy("key").agg(F.array_sort(F.collect_set("s")).alias("spans")))
+    discard(found, parts)
+    return spans
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +242,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
-    spans = stored(repeated_spans(rows.select("key", "text")))
+    spans = repeated_spans(rows.select("key", "text"))
     joined = rows.join(spans.hint("shuffle_hash"), "key", "left").select("row", "text", "spans")
     schema = joined.select("row").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
     return joined.mapInArrow(cut_spans, schema)

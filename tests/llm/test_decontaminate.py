@@ -76,3 +76,16 @@ def test_long_texts_without_a_broadcast(spark, monkeypatch):
         spark.conf.unset(threshold)
     assert sorted((len(h["hits"]), h["items"]) for h in hits) == [(1, ["b"]), (3, ["a"])]
     assert [r["doc_id"] for r in kept] == [2]
+
+
+def test_documents_without_hits_are_not_shuffled(spark, tiny_dir):
+    """Also when Spark broadcasts nothing by itself, the keys of documents to drop go to the others."""
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = decontaminate.remove_contaminated(docs, spark.read.parquet(f"{tiny_dir}/benchmark.parquet"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan

@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-from tessera.llm import repeated_text
+from tessera.llm import common, repeated_text
 
 
 def expected(texts):
@@ -58,3 +58,15 @@ def test_cutting_keeps_the_columns(spark):
     assert out.columns == docs.columns and out.count() == len(texts)
     assert out.filter("doc_id = 3").first()["text"] == "short"
     assert repeated_text.without_repeated(docs.limit(0)).count() == 0
+
+
+def test_finished_steps_are_deleted(spark, monkeypatch):
+    """Once the spans are known, only they are left in the shared storage."""
+    made, gone = [], []
+    monkeypatch.setattr(repeated_text, "stored", lambda df: made.append(common.stored(df)) or made[-1])
+    monkeypatch.setattr(repeated_text, "discard", lambda *steps: gone.extend(steps) or common.discard(*steps))
+    # made up for the test: two texts with a long string in common
+    same = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, "first " + same), (2, "second " + same)], "doc_id long, text string")
+    assert [r["n_removed"] for r in repeated_text.remove_repeated(docs).collect()] == [len(same) + 1] * 2
+    assert len(made) > 1 and len(made) - len(gone) == 1
