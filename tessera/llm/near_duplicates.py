@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import discard, read, row_key, stored
+from tessera.llm.common import discard, likely_in, read, row_key, stored
 from tessera.llm.repeated_text import buffers, mix
 from tessera.operators.graph import connected_components, spread_join
 from tessera.session import bounded_broadcast
@@ -221,7 +221,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # the original of many copies is one end of many pairs
     both = spread_join(pairs, a.select(F.col("key").alias("src"), F.col("text").alias("a"), "n"), "src", "dst", n_pairs)
     both = spread_join(both, b.select(F.col("key").alias("dst"), F.col("text").alias("b"), "n"), "dst", "src", n_pairs)
-    out = stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src string, dst string"))
+    out = stored(both.select("src", "dst", "a", "b").mapInArrow(verify, "src binary, dst binary"))
     discard(pairs, *ends)
     return out
 
@@ -256,11 +256,11 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     in either text (``left``). Shingles of one part only pair nobody and need no row.
     ``shared`` is the share of a text's shingles that other parts have too.
     """
-    sets = stored(texts.mapInArrow(own_shingles, "key string, part string, shingles array<long>"))
+    sets = stored(texts.mapInArrow(own_shingles, "key binary, part binary, shingles array<long>"))
     each = sets.select(F.xxhash64("key").alias("text"), F.xxhash64("part").alias("part"), F.explode("shingles").alias("shingle"))
     shared = stored(each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
                     .filter("low != high").select("shingle", "n"))
-    common = (each.select("text", "shingle").join(shared, "shingle").groupBy("text")
+    common = (likely_in(each.select("text", "shingle"), shared, "shingle").join(shared, "shingle").groupBy("text")
               .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")))
     size = F.size("shingles")
     rare = size - F.size("common")
@@ -314,16 +314,19 @@ def merged(rows: DataFrame, found: DataFrame) -> DataFrame:
 def links(texts: DataFrame) -> DataFrame:
     """Verified pairs ``src``, ``dst`` that connect all similar texts, for (key, text) rows where key identifies the text."""
     low = texts.select("key", F.lower("text").alias("text"))
-    sketches = stored(low.mapInArrow(sketch, "key string, bin int, value long, others binary").dropDuplicates(["key", "bin"]))
-    beside = stored(sketches.sort("bin", "value", "others", "key").select("key", "bin", "value", "others")
-                    .mapInArrow(neighbours, "src string, dst string, head boolean, alike int")
+    order = ["bin", "value", "others", "key"]
+    drawn = stored(low.mapInArrow(sketch, "key binary, bin int, value long, others binary"))
+    # one shuffle sorts the sketches and brings those of equal texts together
+    sketches = stored(drawn.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order).select("key", "bin", "value", "others"))
+    discard(drawn)
+    beside = stored(sketches.mapInArrow(neighbours, "src binary, dst binary, head boolean, alike int")
                     .groupBy("src", "head").agg(F.max_by("dst", F.struct("alike", "dst")).alias("dst")))
     # classes share no shingles, so a value tells its class
     runs = stored(sketches.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"))
-    shared = stored(sketches.drop("bin").join(runs, "value"))
+    shared = stored(likely_in(sketches.drop("bin"), runs, "value").join(runs, "value"))
     discard(sketches)
     weights = stored(shared.groupBy("key").agg(F.sum("n").alias("weight")))
-    texts = stored(low.join(weights, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
+    texts = stored(likely_in(low, weights, "key").join(weights, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
     central = to_centres(shared.join(weights, "key"))
     found = verified(beside.select("src", "dst").unionByName(central), texts)
     discard(beside, runs, central, weights)
@@ -346,7 +349,7 @@ def links(texts: DataFrame) -> DataFrame:
 def with_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``key`` of the text, and ``group``, the same for near duplicates, of each row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.md5(text).alias("key"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     groups = connected_components(links(rows.select("key", "text"))).select(F.col("id").alias("key"), F.col("component").alias("group"))
     return stored(rows.drop("text").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
 
@@ -357,7 +360,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Ids decide before any text moves; the rows to drop are then taken out of the table.
     """
     rows = with_group(docs, id_col, text_col)
-    name = row_key(F.col("id"), F.col("key"))
+    name = row_key(F.col("id"), F.lower(F.hex("key")))
     best = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("best")).select("best.*")
     dropped = stored(rows.groupBy(name.alias("_name")).agg(F.count("*").alias("n"))
                      .join(best.select(name.alias("_name"), F.lit(True).alias("best")), "_name", "left").filter("best is null or n > 1"))

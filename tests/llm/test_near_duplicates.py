@@ -6,7 +6,10 @@ import re
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from tessera.llm import near_duplicates as near
+from tessera.llm.common import likely_in, stored
 
 
 def shingle_set(text):
@@ -71,6 +74,15 @@ def test_copies_alike_only_through_their_original(spark):
     assert [r["doc_id"] for r in near.keep_one(docs).collect()] == [0]
 
 
+def test_texts_without_a_partner_stay_where_they_are(spark):
+    rows = spark.range(40_000).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    wanted = stored(rows.filter("id % 10 = 3").select("key"))
+    got = [r["id"] for r in likely_in(rows, wanted, "key").select("id").collect()]
+    assert len(got) == len(set(got)) < 6_000
+    assert {i for i in got if i % 10 == 3} == set(range(3, 40_000, 10))
+    assert likely_in(rows, stored(wanted.limit(0)), "key").count() == 0
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(1)
     for n, m in ((1, 1), (20, 25), (60, 50)):
