@@ -311,6 +311,14 @@ def merged(rows: DataFrame, found: DataFrame) -> DataFrame:
     return stored(rows.join(names, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component"))
 
 
+def only_in(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts whose ``key`` is in ``keys``, a stored table with one row for each key; few others are shuffled.
+
+    An inner join, because Spark moves a semi-join ahead of the filter and then shuffles all texts.
+    """
+    return likely_in(texts, keys, "key").join(keys.select("key"), "key")
+
+
 def links(texts: DataFrame) -> DataFrame:
     """Verified pairs ``src``, ``dst`` that connect all similar texts, for (key, text) rows where key identifies the text."""
     low = texts.select("key", F.lower("text").alias("text"))
@@ -326,7 +334,7 @@ def links(texts: DataFrame) -> DataFrame:
     shared = stored(likely_in(sketches.drop("bin"), runs, "value").join(runs, "value"))
     discard(sketches)
     weights = stored(shared.groupBy("key").agg(F.sum("n").alias("weight")))
-    texts = stored(likely_in(low, weights, "key").join(weights, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
+    texts = stored(only_in(low, weights).groupBy("key").agg(F.first("text").alias("text")))  # only these can have a partner
     central = to_centres(shared.join(weights, "key"))
     found = verified(beside.select("src", "dst").unionByName(central), texts)
     discard(beside, runs, central, weights)

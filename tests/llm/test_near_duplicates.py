@@ -83,6 +83,20 @@ def test_texts_without_a_partner_stay_where_they_are(spark):
     assert likely_in(rows, stored(wanted.limit(0)), "key").count() == 0
 
 
+def test_texts_are_filtered_before_they_are_shuffled(spark):
+    texts = stored(spark.range(2_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").cast("string").alias("text")))
+    keys = stored(texts.limit(50).select("key", F.lit(1).alias("weight")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near.only_in(texts, keys)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert found.columns == ["key", "text"] and found.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # the outer join comes first
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(1)
     for n, m in ((1, 1), (20, 25), (60, 50)):
