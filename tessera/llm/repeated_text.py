@@ -37,6 +37,8 @@ ANCHOR = 16
 CHUNK = 1 << 20
 #: Buckets with more classes than this are resolved by counting windows across tasks.
 HOT_CLASSES = 5_000
+#: Classes whose windows a task compares at once; more only where one bucket has more.
+PIECE = 1_000
 
 RUNS = "key binary, lo int, back int, span int, bucket long, cls long"
 
@@ -144,10 +146,9 @@ def resolve_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["bucket", "cls", "first", "last"])
 
     held: pa.Table | None = None
-    for batch in batches:
-        new = pa.Table.from_batches([batch])
+    for new in (pa.Table.from_batches([batch.slice(at, PIECE)]) for batch in batches for at in range(0, batch.num_rows, PIECE)):
         held = pa.concat_tables([held, new]) if held else new
-        if len(held) >= HOT_CLASSES:
+        if len(held) >= PIECE:
             bucket = held.column("bucket").to_numpy()
             whole = int(np.flatnonzero(bucket == bucket[-1])[0])  # the last bucket may go on
             if whole:
@@ -160,8 +161,8 @@ def resolve_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for every window of a class, to be counted by its identifier."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            table = pa.Table.from_batches([batch.slice(at, 1000)])
+        for at in range(0, batch.num_rows, PIECE):
+            table = pa.Table.from_batches([batch.slice(at, PIECE)])
             row, start, ids = _windows(table)
             chosen = table.select(["bucket", "cls"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*[c.combine_chunks() for c in chosen.columns], pa.array(start.astype(np.int32)),

@@ -4,6 +4,9 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from tessera.llm import common, repeated_text
 
 
@@ -70,3 +73,18 @@ def test_finished_steps_are_deleted(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "first " + same), (2, "second " + same)], "doc_id long, text string")
     assert [r["n_removed"] for r in repeated_text.remove_repeated(docs).collect()] == [len(same) + 1] * 2
     assert len(made) > 1 and len(made) - len(gone) == 1
+
+
+def test_buckets_are_resolved_in_pieces(monkeypatch):
+    """A task compares few classes at once, and a bucket that goes on over several pieces is still whole."""
+    rng = np.random.default_rng(3)
+    passages = [rng.bytes(210) for _ in range(6)]
+    bucket = np.repeat([1, 2, 3, 4, 5], [3, 700, 2500, 1, 6796])
+    texts = [passages[b] + rng.bytes(90) if i % 650 == 0 else rng.bytes(300) for i, b in enumerate(bucket)]
+    rows = pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(np.arange(len(bucket))), pa.array(texts, pa.binary())], ["bucket", "cls", "bytes"])
+    sizes, windows = [], repeated_text._windows
+    monkeypatch.setattr(repeated_text, "_windows", lambda table: sizes.append(len(table)) or windows(table))
+    found = [tuple(r.values()) for b in repeated_text.resolve_buckets(iter([rows.slice(0, 5000), rows.slice(5000)])) for r in b.to_pylist()]
+    alone = {b for b, n in Counter(bucket[::650].tolist()).items() if n == 1}
+    assert found == [(bucket[i], i, 0, 10) for i in range(0, len(bucket), 650) if bucket[i] not in alone]
+    assert len(sizes) > 2 and sizes[0] < 1500
