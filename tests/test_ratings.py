@@ -120,6 +120,23 @@ def test_als_rounds_do_not_pile_up_on_disk(spark):
     assert left(20) < 1.3 * few
 
 
+def test_later_rounds_leave_the_ratings_in_place(spark, monkeypatch):
+    """Only the first round is left to ``pyspark.ml``, which ships all user factors; the result is that of all its rounds."""
+    train = spark.createDataFrame([(7 * u, m, 1 + (u * m + u) % 5) for u in range(300) for m in range(u % 7, 40, 3)], "user_id long, movie_id long, rating int")
+    rounds, als = [], recommend.ALS
+    monkeypatch.setattr(recommend, "ALS", lambda **settings: rounds.append(settings["maxIter"]) or als(**settings))
+
+    def factors():
+        fm = recommend.als_fit(train, rank=4, iterations=6, reg=0.1)
+        return [np.array([r["features"] for r in side.orderBy("id").collect()]) for side in (fm.model.userFactors, fm.model.itemFactors)]
+
+    summed = factors()
+    monkeypatch.setattr(recommend, "MAX_SUMMED_ITEMS", 0)
+    shipped = factors()
+    assert rounds == [1, 6]
+    assert all(a.shape == b.shape and np.allclose(a, b, atol=1e-4) for a, b in zip(summed, shipped))
+
+
 def test_als_grid_search_chooses_lowest(spark, tiny_dir):
     grid = ratings.als_grid_search(spark, tiny_dir).collect()
     assert len(grid) == 12
