@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import shared_path
+from tessera.session import discard, stored
 from tessera.sources.tables import table_path
 
+__all__ = ["discard", "let", "likely_in", "read", "row_key", "stored", "white_space_words"]
+
 #: Space and the control characters tab to carriage return.
 WHITE = "\\x20\\x09\\x0A\\x0B\\x0C\\x0D"
 #: Bits in one row of a key filter, as ``bitmap_construct_agg`` makes them, and the most rows: 32 MB in all.
@@ -50,24 +50,3 @@ def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.expr("substring(_bits, int(_bit div 8) + 1, 1)")), 16, 10).cast("int")
     return (rows.select("*", part, bit).join(F.broadcast(bits), "_part")
             .filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*rows.columns))
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder of the shared storage and read it back.
-
-    Cuts the lineage as ``checkpoint`` does, in a smaller format; later joins
-    see a plain scan, whose skewed partitions adaptive execution can split.
-    """
-    path = shared_path(df.sparkSession, "steps", uuid.uuid4().hex)
-    df.write.parquet(path)
-    out = df.sparkSession.read.schema(df.schema).parquet(path)
-    out.step_folder = path
-    return out
-
-
-def discard(*steps: DataFrame) -> None:
-    """Delete the files of ``stored`` tables that nothing reads any more."""
-    for df in steps:
-        session = df.sparkSession
-        folder = session._jvm.org.apache.hadoop.fs.Path(df.step_folder)
-        folder.getFileSystem(session._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

@@ -120,6 +120,14 @@ def test_als_rounds_do_not_pile_up_on_disk(spark):
     assert left(20) < 1.3 * few
 
 
+def test_current_ratings_are_found_once_for_a_model(spark, tiny_dir, monkeypatch):
+    """Training, its mean and the validation rows all read one stored table."""
+    tables, fit = [], ratings.als_fit
+    monkeypatch.setattr(ratings, "als_fit", lambda train, *settings: tables.append(train) or fit(train, *settings))
+    assert ratings.als_validation_rmse(spark, tiny_dir).first()["scored_rows"] > 0
+    assert "Exchange" not in tables[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_later_rounds_leave_the_ratings_in_place(spark, monkeypatch):
     """Only the first round is left to ``pyspark.ml``, which ships all user factors; the result is that of all its rounds."""
     train = spark.createDataFrame([(7 * u, m, 1 + (u * m + u) % 5) for u in range(300) for m in range(u % 7, 40, 3)], "user_id long, movie_id long, rating int")
