triangle_counts: send lists of neighbours instead of pairs

Symptom: triangle_counts shuffled every pair of a vertex's neighbours as a row of its own to look up the edge between them, and removed repeated edges again for each use of the simple graph.
Evidence: on ten times the sf0.1 appearances, 6.7 million pairs made 64 of 133 MB written to shuffles; the simple graph was shuffled four times at 8 MB each.
Fix: the simple graph is kept once, and each vertex sends a neighbour the list of its higher-ranked neighbours, which is intersected with the neighbour's own list.
Effect: at 1 GB of input CPU 498 -> 320 s, shuffle 1.63 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 478 -> 212 MB; at 6 GB of input CPU 1938 -> 1085 s, shuffle 10.36 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 507 -> 349 s, shuffle 1.63 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 478 -> 212 MB.

@@ -356,23 +356,23 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the undirected simple graph (0 if none).
 
     Edges are oriented from the lower-degree end to the higher-degree end (ties
-    by id), so no vertex has more than sqrt(2m) out-edges; wedges are pairs of
-    out-edges of one vertex, closed by a third edge found with an equi-join.
+    by id), so no vertex has more than sqrt(2m) out-neighbours and they fit in
+    one row. Each vertex sends every out-neighbour the list of those that rank
+    above it; what that list shares with the neighbour's own closes a triangle.
+    A pair of neighbours is thus one number in a shuffled list, not a row.
     """
-    und = undirected_simple(edges)
-    deg = (und.select(F.col("lo").alias("id")).unionByName(und.select(F.col("hi").alias("id")))
-           .groupBy("id").agg(F.count(F.lit(1)).alias("d")))
+    und = cut_lineage(undirected_simple(edges))
+    deg = und.select(F.explode(F.array("lo", "hi")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("d"))
     dl = deg.withColumnRenamed("id", "lo").withColumnRenamed("d", "dl")
     dh = deg.withColumnRenamed("id", "hi").withColumnRenamed("d", "dh")
-    ranked = und.join(dl, "lo").join(dh, "hi")
-    lo_first = (F.col("dl") < F.col("dh")) | ((F.col("dl") == F.col("dh")) & (F.col("lo") < F.col("hi")))
-    oriented = cut_lineage(ranked.select(F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("u"),
-                                         F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("v")))
-    x, y = oriented.alias("x"), oriented.alias("y")
-    wedges = x.join(y, (F.col("x.u") == F.col("y.u")) & (F.col("x.v") < F.col("y.v"))) \
-        .select(F.col("x.u").alias("a"), F.col("x.v").alias("b"), F.col("y.v").alias("c"))
-    closed = wedges.join(und, (F.col("b") == F.col("lo")) & (F.col("c") == F.col("hi")))
-    per_vertex = (closed.select(F.explode(F.array("a", "b", "c")).alias("id"))
+    low, high = F.struct(F.col("dl").alias("d"), F.col("lo").alias("id")), F.struct(F.col("dh").alias("d"), F.col("hi").alias("id"))
+    oriented = und.join(dl, "lo").join(dh, "hi").select(F.least(low, high)["id"].alias("u"), F.greatest(low, high).alias("v"))
+    out = cut_lineage(oriented.groupBy("u").agg(F.sort_array(F.collect_list("v"))["id"].alias("out")))
+    asked = (out.select("u", "out", F.posexplode("out").alias("i", "v"))
+             .select("u", "v", F.slice("out", F.col("i") + 2, F.size("out")).alias("above")).where(F.size("above") > 0))
+    closed = (asked.join(out.withColumnsRenamed({"u": "v", "out": "own"}), "v")
+              .select("u", "v", F.explode(F.array_intersect("above", "own")).alias("w")))
+    per_vertex = (closed.select(F.explode(F.array("u", "v", "w")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     return (vertices_of(edges).join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))

@@ -62,6 +62,31 @@ def scratch():
     return tempfile.mkdtemp(prefix="tessera-test-")
 
 
+def shuffled_rows(df) -> int:
+    """Run ``df`` and count the rows that its plan wrote into shuffles."""
+    df.collect()
+
+    def walk(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins of small test tables shuffle, as those of large tables do."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def duck_query(sql: str, tables_dir: str):
     """Run ``sql`` in DuckDB over views named after the Parquet tables of a folder."""
     con = duckdb.connect()

@@ -1,5 +1,6 @@
 """Character-graph jobs against DuckDB reference SQL and brute-force Python answers."""
 
+import itertools
 import math
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from tessera.operators import graph
 from tessera.plans import characters
 from tests import graph_reference as ref
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, shuffled_rows
 
 JOBS = [
     (characters.appearance_line_audit, characters.APPEARANCE_LINE_AUDIT_SQL, False),
@@ -70,6 +71,21 @@ def test_triangles_match_brute_force(spark, small_dir):
     assert got == expected
 
 
+def test_triangles_shuffle_fewer_rows_than_pairs_of_neighbours(spark, no_broadcast):
+    """Among 60 vertices that are all joined there are 34,220 triangles, and as many pairs to look up."""
+    edges = spark.createDataFrame(list(itertools.combinations(range(60), 2)), "src long, dst long")
+    found = graph.triangle_counts(edges)
+    assert shuffled_rows(found) < 34_220 / 3
+    assert {r["id"]: r["triangles"] for r in found.collect()} == {v: 59 * 58 // 2 for v in range(60)}
+
+
+def test_triangles_ignore_direction_loops_copies_and_missing_ends(spark, no_broadcast):
+    rows = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (1, 1), (4, 4), (None, 2), (3, None), (3, 5)]
+    found = graph.triangle_counts(spark.createDataFrame(rows, "src long, dst long")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 1), (2, 1), (3, 1), (4, 0), (5, 0), (None, 0)], key=str)
+    assert graph.triangle_counts(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_pagerank_matches_power_iteration(spark, small_dir):
     expected = ref.pagerank(ref.table_edges(small_dir))
     top = characters.character_pagerank_top(spark, small_dir).collect()
