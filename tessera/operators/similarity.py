@@ -6,11 +6,10 @@ and ``y`` of ``b``::
     score = sum(x*y) / (sqrt(sum(x*x)) * sqrt(sum(y*y)))
 
 The norms cover shared raters only, so this is not the cosine of the full item
-columns. Plan shape: the ratings are joined to themselves on the user with the
-theta condition ``a < b``; the join output streams straight into a partial
-aggregate keyed by the item pair, so each task ships at most one partial row
-per pair it saw, never one row per co-rating. A user with many ratings is one
-join key; adaptive skew-join splitting divides such a partition across tasks.
+columns. Plan shape: each user's ratings become one list, and the items are
+dealt into groups. A group gets the list of every user who rated one of its
+items, and one task makes and sums all pairs of the group. So no task holds
+sums of pairs that other tasks sum too, and no pair is shuffled.
 """
 
 from __future__ import annotations
@@ -21,17 +20,49 @@ from pyspark.sql import functions as F
 from tessera.operators.relational import top_k
 
 
+#: So many of the most rated items come last in the users' lists.
+POPULAR_ITEMS = 1000
+
+
 def pair_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
               rating: str = "rating") -> DataFrame:
-    """Per item pair (``item_a < item_b``): sum(xy), sum(x^2), sum(y^2) and the shared-rater count."""
-    r = ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
-    a, b = r.alias("a"), r.alias("b")
-    pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.i") < F.col("b.i")))
-    return (pairs.groupBy(F.col("a.i").alias("item_a"), F.col("b.i").alias("item_b"))
-            .agg(F.sum(F.col("a.r") * F.col("b.r")).alias("sxy"),
-                 F.sum(F.col("a.r") * F.col("a.r")).alias("sxx"),
-                 F.sum(F.col("b.r") * F.col("b.r")).alias("syy"),
-                 F.count(F.lit(1)).alias("pair_count")))
+    """Per item pair (``item_a < item_b``): sum(xy), sum(x^2), sum(y^2) and the shared-rater count.
+
+    An item is paired with those after it in a user's list, and its group gets
+    the list from there on. Popular items come last, so that the group of an
+    item that most users rated has few pairs to make for it.
+    """
+    # Twice the usual tasks: each has two hash tables, of partial and of final sums.
+    groups = 2 * int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = (ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
+         .where(F.col("u").isNotNull() & F.col("i").isNotNull()))
+    popular = r.groupBy("i").agg(F.count("r").alias("n")).orderBy(F.desc("n"), "i").limit(POPULAR_ITEMS)
+    ranked = r.repartition("u").join(F.broadcast(popular), "i", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    users = (ranked.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("n", "i", "r"))).alias("rated"))
+             .select(F.col("rated.i").alias("items"), F.col("rated.r").alias("values")))
+
+    def group_of(i):
+        return F.pmod(F.hash(i), F.lit(groups))
+
+    def from_position(column, position):
+        return F.slice(column, position, F.size(column))
+
+    first = F.array_position("groups", F.col("group")).cast("int")
+    lists = (users.withColumn("groups", F.transform("items", group_of))
+             .select("*", F.explode(F.array_distinct("groups")).alias("group"))
+             .select("group", from_position("items", first).alias("items"), from_position("values", first).alias("values"))
+             .where(F.size("items") > 1).repartitionById(groups, F.col("group")))
+    after = F.arrays_zip(from_position("items", F.col("at") + 2), from_position("values", F.col("at") + 2))
+    pairs = (lists.select("*", F.posexplode("items").alias("at", "i")).where(group_of(F.col("i")) == F.col("group"))
+             .select("group", "i", F.col("values")[F.col("at")].alias("x"), F.inline(after).alias("j", "y"))
+             .where(F.col("i") != F.col("j")))
+    sums = (pairs.groupBy("group", "i", "j")
+            .agg(F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+                 F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("pair_count")))
+    in_order = F.col("i") < F.col("j")
+    return sums.select(F.least("i", "j").alias("item_a"), F.greatest("i", "j").alias("item_b"), "sxy",
+                       F.when(in_order, F.col("sxx")).otherwise(F.col("syy")).alias("sxx"),
+                       F.when(in_order, F.col("syy")).otherwise(F.col("sxx")).alias("syy"), "pair_count")
 
 
 def cosine_score(sums: DataFrame) -> DataFrame:

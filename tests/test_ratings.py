@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend
+from tessera.operators import recommend, similarity
 from tessera.plans import ratings
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, shuffled_rows
 
 JOBS = [
     (ratings.clean_ratings, ratings.RATINGS_INGEST_SQL, False),
@@ -64,6 +64,33 @@ def test_pair_similarity_laws(spark, small_dir):
     assert sims.where("movie_a >= movie_b OR score <= 0 OR score > 1.0000000001").count() == 0
 
 
+def test_pair_sums_shuffle_no_pairs(spark, no_broadcast):
+    """Twenty users with 60 movies of their own have 35,400 pairs, none of which is shared."""
+    rows = [(u, 100 * u + m, 1 + m % 5) for u in range(20) for m in range(60)]
+    sums = similarity.pair_sums(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"))
+    assert shuffled_rows(sums) < 35_400 / 3
+    assert sums.count() == 35_400
+
+
+@pytest.mark.parametrize("popular", [0, 2, 1000])
+def test_pair_sums_keep_odd_ratings(spark, monkeypatch, popular):
+    """Missing users and movies have no pairs, missing ratings count as raters only, repeats count each time."""
+    monkeypatch.setattr(similarity, "POPULAR_ITEMS", popular)
+    rows = [(1, 1, 5), (1, 2, 3), (1, 2, 4), (1, 3, None), (2, 3, 2), (2, 1, 1), (2, 2, 0), (3, 3, 4), (3, 1, 2),
+            (4, 2, 5), (None, 1, 4), (None, 2, 4), (5, None, 3), (5, 1, 3)]
+    want = {}
+    for u, a, x in rows:
+        for v, b, y in rows:
+            if u is not None and u == v and None not in (a, b) and a < b:
+                old = want.get((a, b), (0, 0, 0, 0))
+                new = (x * y if None not in (x, y) else 0, x * x if x is not None else 0, y * y if y is not None else 0, 1)
+                want[a, b] = tuple(map(sum, zip(old, new)))
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    got = similarity.pair_sums(df).select("item_a", "item_b", "sxy", "sxx", "syy", "pair_count").collect()
+    assert len(got) == len(want) and {tuple(r[:2]): tuple(r[2:]) for r in got} == want
+    assert similarity.pair_sums(df.limit(0)).count() == 0
+
+
 def test_als_scores_seen_pairs_with_finite_values(spark, small_dir):
     scored = ratings.als_train_predict(spark, small_dir)
     split = ratings.ratings_modulo_split(spark, small_dir)
