@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 
 # Employees and other fixed lookups are broadcast only below this row count.
 LOOKUP_BROADCAST_ROWS = 100_000
+# Pairs of products are first counted in so many buckets, however many products there are.
+PAIR_BUCKETS = 1 << 18
 
 
 def shipping_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,19 +47,38 @@ def frequent_product_sets(spark: SparkSession, tables_dir: str, min_share: Fract
     """
     shop_orders, order_details = read_shop(spark, tables_dir)
     lines = order_details.where(F.col("product_id").isNotNull()).join(shop_orders, "order_id", "left_semi")
-    baskets = cut_lineage(lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    baskets = cut_lineage(lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items")))
     n = baskets.count()
     least = max(2, math.ceil(min_share * n))
+    likely = cut_lineage(likely_together(baskets, least))
     # half an order below the limit, so that rounding can't move it
-    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n, 1))).fit(baskets)
-    found = cut_lineage(model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items").alias("products"), F.col("freq").alias("orders")))
-    single = found.where(F.size("products") == 1).select(F.col("products")[0].alias("product"), (F.col("orders") / n).alias("single"))
-    sets = found.where(F.size("products") > 1).select("products", "orders", F.explode("products").alias("product")).join(single, "product")
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(likely.count(), 1))).fit(likely)
+    found = cut_lineage(model.freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 1))
+                        .select(F.sort_array("items").alias("products"), F.col("freq").alias("orders")))
+    single = (baskets.select(F.explode("items").alias("product")).groupBy("product")
+              .agg((F.count(F.lit(1)) / n).alias("single")))
+    sets = found.select("products", "orders", F.explode("products").alias("product")).join(single, "product")
     share = F.col("orders") / F.lit(float(n))
     return (sets.groupBy("products", "orders").agg(F.product("single").alias("chance"))
             .select("products", "orders", share.alias("share"), (share / F.col("chance")).alias("lift")))
 
 
+def likely_together(baskets: DataFrame, least: int) -> DataFrame:
+    """The baskets without products that can't be in a set of two or more that ``least`` baskets hold.
+
+    Pairs are counted by hash bucket. A pair is in no more baskets than its
+    bucket has pairs, and a product of a frequent set is in a frequent pair
+    with each other one. So the frequent sets and their counts stay as they are.
+    """
+    pairs = (baskets.select("order_id", "items", F.posexplode("items").alias("at", "a"))
+             .select("order_id", "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+             .withColumn("bucket", F.pmod(F.hash("a", "b"), F.lit(PAIR_BUCKETS))))
+    full = pairs.groupBy("bucket").agg(F.count(F.lit(1)).alias("pairs")).where(F.col("pairs") >= least).select("bucket")
+    return (pairs.join(F.broadcast(full), "bucket", "left_semi")
+            .select("order_id", F.explode(F.array("a", "b")).alias("item"))
+            .groupBy("order_id").agg(F.collect_set("item").alias("items")))
+
+
 def orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of orders per customer, largest first."""
     orders = clean_orders(read_table(spark, tables_dir, "shop_orders"), ["customer_code"])

@@ -4,6 +4,7 @@ import itertools
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import orders
 from tests.conftest import assert_matches_sql
@@ -57,6 +58,36 @@ def test_reconcile_laws(spark, small_dir):
     assert rec.count() == rec.select("order_id").distinct().count()
 
 
+def test_product_sets_are_sought_among_likely_products_only(spark, scratch, monkeypatch):
+    """Each of 40 common products meets another one in one order; only two products are often together."""
+    lines = [(k, p) for k in range(400) for p in (k % 20, 100 + k // 20, *([1000, 1001] if k % 7 == 0 else []))]
+    spark.createDataFrame([(k,) for k in range(400)], "order_id long").write.parquet(f"{scratch}/shop_orders.parquet")
+    spark.createDataFrame(lines, "order_id long, product_id int").write.parquet(f"{scratch}/order_details.parquet")
+    mined = []
+
+    class Watched(orders.FPGrowth):
+        def fit(self, baskets):
+            mined.append(baskets.select(F.explode("items")).count())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(orders, "FPGrowth", Watched)
+    found = orders.frequent_product_sets(spark, scratch, Fraction(1, 100)).collect()
+    assert [(r["products"], r["orders"]) for r in found] == [([1000, 1001], 58)]
+    assert mined == [2 * 58]
+
+
+@pytest.mark.parametrize("buckets", [1, 1 << 18])
+def test_product_sets_ignore_odd_lines(spark, scratch, monkeypatch, buckets):
+    """Repeated lines, lines without a product or an order and orders without lines change nothing."""
+    monkeypatch.setattr(orders, "PAIR_BUCKETS", buckets)
+    lines = [(1, 7), (1, 7), (1, 8), (1, 9), (2, 8), (2, 7), (2, None), (3, 9), (4, 8), (4, 9), (99, 7), (99, 9), (None, 8)]
+    spark.createDataFrame([(1,), (1,), (2,), (3,), (4,), (5,)], "order_id long").write.parquet(f"{scratch}/shop_orders.parquet")
+    spark.createDataFrame(lines, "order_id long, product_id int").write.parquet(f"{scratch}/order_details.parquet")
+    got = {tuple(r["products"]): (r["orders"], r["share"], round(r["lift"], 9)) for r in orders.frequent_product_sets(spark, scratch).collect()}
+    assert got == {(7, 8): (2, 0.5, round(4 / 3, 9)), (8, 9): (2, 0.5, round(8 / 9, 9))}
+    assert orders.frequent_product_sets(spark, scratch, Fraction(3, 4)).count() == 0
+
+
 @pytest.mark.parametrize("share", [Fraction(1, 1000), Fraction(1, 300)])
 def test_product_sets_equal_counting_every_subset(spark, tiny_dir, share):
     known = {r[0] for r in spark.read.parquet(f"{tiny_dir}/shop_orders.parquet").select("order_id").collect()}
