@@ -9,7 +9,9 @@ The norms cover shared raters only, so this is not the cosine of the full item
 columns. Plan shape: each user's ratings become one list, and the items are
 dealt into groups. A group gets the list of every user who rated one of its
 items, and one task makes and sums all pairs of the group. So no task holds
-sums of pairs that other tasks sum too, and no pair is shuffled.
+sums of pairs that other tasks sum too, and these pairs aren't shuffled. Pairs
+of two popular items are few but made often: they are summed where the users'
+lists are, and only the sums are shuffled.
 """
 
 from __future__ import annotations
@@ -20,45 +22,56 @@ from pyspark.sql import functions as F
 from tessera.operators.relational import top_k
 
 
-#: So many of the most rated items come last in the users' lists.
+#: So many of the most rated items count as popular.
 POPULAR_ITEMS = 1000
 
 
+def _sums(lists: DataFrame, is_head) -> DataFrame:
+    """Sums of each pair of an item ``i`` that passes ``is_head`` and an item ``j`` after it in a list."""
+    def after(column):
+        return F.slice(column, F.col("at") + 2, F.size(column))
+
+    pairs = (lists.select("*", F.posexplode("items").alias("at", "i")).where(is_head)
+             .select("group", "i", F.col("values")[F.col("at")].alias("x"),
+                     F.inline(F.arrays_zip(after("items"), after("values"))).alias("j", "y"))
+             .where(F.col("i") != F.col("j")))
+    return (pairs.groupBy("group", "i", "j")
+            .agg(F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+                 F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("pair_count")))
+
+
 def pair_sums(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
               rating: str = "rating") -> DataFrame:
     """Per item pair (``item_a < item_b``): sum(xy), sum(x^2), sum(y^2) and the shared-rater count.
 
-    An item is paired with those after it in a user's list, and its group gets
-    the list from there on. Popular items come last, so that the group of an
-    item that most users rated has few pairs to make for it.
+    Popular items come last in a user's list. Each other item is paired with
+    those after it, and its group gets the list from there on.
     """
     # Twice the usual tasks: each has two hash tables, of partial and of final sums.
     groups = 2 * int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = (ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
          .where(F.col("u").isNotNull() & F.col("i").isNotNull()))
-    popular = r.groupBy("i").agg(F.count("r").alias("n")).orderBy(F.desc("n"), "i").limit(POPULAR_ITEMS)
-    ranked = r.repartition("u").join(F.broadcast(popular), "i", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    users = (ranked.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("n", "i", "r"))).alias("rated"))
-             .select(F.col("rated.i").alias("items"), F.col("rated.r").alias("values")))
+    popular = (r.groupBy("i").agg(F.count("r").alias("n")).orderBy(F.desc("n"), "i").limit(POPULAR_ITEMS)
+               .select("i", F.lit(1).alias("popular")))
+    marked = r.repartition("u").join(F.broadcast(popular), "i", "left").withColumn("popular", F.coalesce("popular", F.lit(0)))
+    users = (marked.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("popular", "i", "r"))).alias("rated"),
+                                     F.count_if(F.col("popular") == 0).cast("int").alias("others"))
+             .select(F.col("rated.i").alias("items"), F.col("rated.r").alias("values"), "others"))
 
     def group_of(i):
         return F.pmod(F.hash(i), F.lit(groups))
 
-    def from_position(column, position):
-        return F.slice(column, position, F.size(column))
+    def lists_from(position):
+        return [F.slice(c, position, F.size(c)).alias(c) for c in ("items", "values")]
 
     first = F.array_position("groups", F.col("group")).cast("int")
-    lists = (users.withColumn("groups", F.transform("items", group_of))
+    lists = (users.withColumn("groups", F.transform(F.slice("items", 1, F.col("others")), group_of))
              .select("*", F.explode(F.array_distinct("groups")).alias("group"))
-             .select("group", from_position("items", first).alias("items"), from_position("values", first).alias("values"))
+             .select("group", (F.col("others") - first + 1).alias("others"), *lists_from(first))
              .where(F.size("items") > 1).repartitionById(groups, F.col("group")))
-    after = F.arrays_zip(from_position("items", F.col("at") + 2), from_position("values", F.col("at") + 2))
-    pairs = (lists.select("*", F.posexplode("items").alias("at", "i")).where(group_of(F.col("i")) == F.col("group"))
-             .select("group", "i", F.col("values")[F.col("at")].alias("x"), F.inline(after).alias("j", "y"))
-             .where(F.col("i") != F.col("j")))
-    sums = (pairs.groupBy("group", "i", "j")
-            .agg(F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-                 F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("pair_count")))
+    popular_lists = users.select(F.lit(-1).alias("group"), *lists_from(F.col("others") + 1))
+    sums = (_sums(lists, (F.col("at") < F.col("others")) & (group_of(F.col("i")) == F.col("group")))
+            .unionByName(_sums(popular_lists, F.lit(True))))
     in_order = F.col("i") < F.col("j")
     return sums.select(F.least("i", "j").alias("item_a"), F.greatest("i", "j").alias("item_b"), "sxy",
                        F.when(in_order, F.col("sxx")).otherwise(F.col("syy")).alias("sxx"),

@@ -64,14 +64,23 @@ def test_pair_similarity_laws(spark, small_dir):
     assert sims.where("movie_a >= movie_b OR score <= 0 OR score > 1.0000000001").count() == 0
 
 
-def test_pair_sums_shuffle_no_pairs(spark, no_broadcast):
+def test_pair_sums_shuffle_no_pairs(spark, no_broadcast, monkeypatch):
     """Twenty users with 60 movies of their own have 35,400 pairs, none of which is shared."""
+    monkeypatch.setattr(similarity, "POPULAR_ITEMS", 10)
     rows = [(u, 100 * u + m, 1 + m % 5) for u in range(20) for m in range(60)]
     sums = similarity.pair_sums(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"))
     assert shuffled_rows(sums) < 35_400 / 3
     assert sums.count() == 35_400
 
 
+def test_pairs_of_popular_movies_are_summed_before_the_shuffle(spark, no_broadcast):
+    """2,000 users rated the same three movies: their 6,000 ratings are shuffled, and few sums."""
+    rows = [(u, m, 1 + (u + m) % 5) for u in range(2000) for m in range(3)]
+    sums = similarity.pair_sums(spark.createDataFrame(rows, "user_id long, movie_id long, rating int"))
+    assert shuffled_rows(sums) < 6_500
+    assert {r["pair_count"] for r in sums.collect()} == {2000}
+
+
 @pytest.mark.parametrize("popular", [0, 2, 1000])
 def test_pair_sums_keep_odd_ratings(spark, monkeypatch, popular):
     """Missing users and movies have no pairs, missing ratings count as raters only, repeats count each time."""
